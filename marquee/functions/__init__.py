@@ -8,6 +8,7 @@ from marquee.functions.columns import (
     hash_bucket,
     relevance_flag,
     release_year,
+    strip_space,
     utf8_text,
     whole_number,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "hash_bucket",
     "relevance_flag",
     "release_year",
+    "strip_space",
     "utf8_text",
     "whole_number",
 ]

@@ -19,19 +19,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(text: Column | str) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def whole_number(text: Column | str, to: str = "bigint") -> Column:
     """Text with surrounding white space removed, read as a whole number.
 
     Null when the text is null, is not made of decimal digits (after an
     optional sign) or does not fit the target type.
     """
-    t = F.trim(_col(text))
+    t = strip_space(text)
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast(to))
 
 
 def decimal_number(text: Column | str, to: str = "double") -> Column:
-    """Trimmed text read as a floating-point number; null when it is not one."""
-    return F.trim(_col(text)).try_cast(to)
+    """Stripped text read as a floating-point number; null when it is not one."""
+    return strip_space(text).try_cast(to)
 
 
 def external_key(imdb_id: Column | str) -> Column:
@@ -59,7 +64,7 @@ def delimited_field(parts: Column, index: int, to: str) -> Column:
 
     Missing fields and values that are not valid numbers of the type give null.
     """
-    field = F.trim(F.get(parts, index))
+    field = strip_space(F.get(parts, index))
     if to in ("int", "bigint", "smallint", "tinyint"):
         return F.when(field.rlike(WHOLE_NUMBER_PATTERN), field.try_cast(to))
     return field.try_cast(to)
