@@ -184,7 +184,8 @@ def delimited_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_rating_lines(records.select(utf8_text("value").alias("line")))
 
 
-def _field_sql(i: int, kind: str) -> str:
+def field_sql(i: int, kind: str) -> str:
+    """SQL typing field i (1-based) of a split line `p`, null when not a valid number."""
     f = f"regexp_replace(p[{i}], '^\\s+|\\s+$', '', 'g')"
     if kind in ("INTEGER", "BIGINT"):
         return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {kind}) END"
@@ -193,6 +194,6 @@ def _field_sql(i: int, kind: str) -> str:
 
 DELIMITED_RATINGS_LOAD_SQL = f"""
 WITH l AS (SELECT string_split(decode(value), '::') AS p FROM topic_records WHERE topic = 'rating-lines')
-SELECT {_field_sql(1, 'INTEGER')} AS user_id, {_field_sql(2, 'INTEGER')} AS movie_id,
-       {_field_sql(3, 'FLOAT')} AS rating, {_field_sql(4, 'BIGINT')} AS rated_at FROM l
+SELECT {field_sql(1, 'INTEGER')} AS user_id, {field_sql(2, 'INTEGER')} AS movie_id,
+       {field_sql(3, 'FLOAT')} AS rating, {field_sql(4, 'BIGINT')} AS rated_at FROM l
 """
