@@ -77,24 +77,3 @@ def flight_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT_UNION_ALL_SQL = "SELECT * FROM flights UNION ALL SELECT * FROM flights"
-
-# Routes appended to the table before the single-flight filter.
-LITERAL_ROUTES = [("Novel Land", "Far Land", 5), ("Novel Land 2", "Far Land 3", 1)]
-
-FLIGHT_SINGLE_ROUTE_FILTER_SQL = """
-WITH f AS (SELECT * FROM flights
-           UNION ALL SELECT 'Novel Land', 'Far Land', 5
-           UNION ALL SELECT 'Novel Land 2', 'Far Land 3', 1),
-home AS (SELECT origin_country_name AS home FROM f WHERE origin_country_name IS NOT NULL
-         GROUP BY origin_country_name ORDER BY SUM("count") DESC NULLS LAST, origin_country_name LIMIT 1)
-SELECT dest_country_name, origin_country_name, "count" FROM f
-WHERE "count" = 1 AND origin_country_name <> (SELECT home FROM home)
-"""
-
-FLIGHT_TOP_DESTINATIONS_SQL = """
-SELECT * FROM (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY destination_total DESC NULLS LAST, dest_country_name) AS INT)
-           AS rank, dest_country_name, destination_total
-  FROM (SELECT dest_country_name, SUM("count") AS destination_total FROM flights
-        GROUP BY dest_country_name)) WHERE rank <= 5
-"""
