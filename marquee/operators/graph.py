@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decimal_number
+from marquee.session import ensure_checkpoint_dir
 
 
 def two_way_edges(edges: DataFrame) -> DataFrame:
@@ -47,15 +48,20 @@ def vertices_between(vertices: DataFrame, column: str, low, high) -> DataFrame:
                        *vertices.columns)
 
 
-def most_connected_vertex(vertices: DataFrame, edges: DataFrame) -> Column:
-    """Scalar column: the id with the most distinct neighbours, ties by id."""
-    adj = adjacency(vertices, edges)
+def most_connected(adj: DataFrame) -> Column:
+    """Scalar column: the vertex with the most distinct neighbours, ties by id."""
     degree = adj.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("d"))
     return degree.orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).select("id").scalar()
 
 
+def most_connected_vertex(vertices: DataFrame, edges: DataFrame) -> Column:
+    """Scalar column: the id with the most distinct neighbours, ties by id."""
+    return most_connected(adjacency(vertices, edges))
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise into the checkpoint folder and drop the lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -64,45 +70,61 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
     """Rows (id, hops): fewest hops from any source to every reachable vertex.
 
     With `stop_at`, the search ends after the first layer that contains one
-    of those vertices. With `max_hops`, it ends after that many hops.
+    of those vertices. With `max_hops`, it ends after that many hops. The new
+    frontier and the visited set are checkpointed every round, so each round's
+    plan is two leaves deep whatever the number of rounds.
     """
+    def reaches_target(layer: DataFrame) -> bool:
+        return stop_at is not None and not layer.join(stop_at, "id", "left_semi").isEmpty()
+
     frontier = _cut(sources.select("id").distinct())
     visited = _cut(frontier.withColumn("hops", F.lit(0)))
+    if frontier.isEmpty() or reaches_target(frontier):
+        return visited
     hop = 0
     while max_hops is None or hop < max_hops:
-        if stop_at is not None and not visited.join(stop_at, "id", "left_semi").isEmpty():
-            break
         hop += 1
         reached = (frontier.join(adj, frontier["id"] == adj["src"])
                    .select(adj["dst"].alias("id")).distinct()
-                   .join(visited, "id", "left_anti"))
+                   .join(visited.select("id"), "id", "left_anti"))
         frontier = _cut(reached)
         if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
+        grown = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
+        # Keep the partition count of the visited set steady instead of growing every round.
+        visited = _cut(grown.coalesce(max(visited.rdd.getNumPartitions(), frontier.rdd.getNumPartitions())))
+        if reaches_target(frontier):
+            break
     return visited
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, from_id) -> DataFrame:
-    """Fewest hops from one start vertex to every vertex it reaches (itself at 0)."""
-    start_value = from_id if isinstance(from_id, Column) else F.lit(from_id)
+def hop_distances(vertices: DataFrame, edges: DataFrame, from_id: str | None = None) -> DataFrame:
+    """Fewest hops from one start vertex to every vertex it reaches (itself at 0).
+
+    Without `from_id` the search starts at the best-connected vertex.
+    """
+    adj = _cut(adjacency(vertices, edges))
+    start_value = F.lit(from_id) if from_id is not None else most_connected(adj)
     start = vertices.where(F.col("id") == start_value).select("id")
-    layers = bfs_layers(start, _cut(adjacency(vertices, edges)))
+    layers = bfs_layers(start, adj)
     return layers.select("id", F.col("hops").cast("int"))
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: Column, target: Column,
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
                    max_hops: int = 10) -> DataFrame:
     """All fewest-hop vertex sequences from a source vertex to a target vertex.
 
+    `source` and `target` are vertex predicates, or functions that build one
+    from the adjacency table (for a start chosen from the graph itself).
     Returns (source, target, hops, path). A vertex matching both predicates
     yields one zero-hop path and nothing longer; no target within `max_hops`
     yields no rows. Edge attributes are ignored and parallel edges count once.
     """
-    sources = vertices.where(source).select("id")
-    targets = vertices.where(target).select("id")
     adj = _cut(adjacency(vertices, edges))
-    targets = _cut(targets)
+    source = source(adj) if callable(source) else source
+    target = target(adj) if callable(target) else target
+    sources = vertices.where(source).select("id")
+    targets = _cut(vertices.where(target).select("id"))
     layers = bfs_layers(sources, adj, max_hops=max_hops, stop_at=targets)
     reached = layers.join(targets, "id", "left_semi")
     best = reached.agg(F.min("hops").alias("L"))

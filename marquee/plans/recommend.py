@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -209,7 +210,7 @@ def most_recommended_movies(spark: SparkSession, data_dir: str, k: int = 20,
     ranked = (counts.orderBy(*order).limit(top)
               .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title")
-    return (ranked.join(movies, "movie_id", "left")
+    return (catalog.attach_by_key(ranked, movies, "movie_id", ["title"], bounded=True)
             .select("rank", "movie_id", "n_users", "title"))
 
 
@@ -231,7 +232,8 @@ def personal_recommendation_report(spark: SparkSession, data_dir: str, user_id:
             .groupBy(F.col("movie_id").cast("bigint").alias("movie_id"))
             .agg(F.max("rating").alias("my_rating")))
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title")
-    return (recs.join(movies, "movie_id", "left").join(mine, "movie_id", "left")
+    titled = catalog.attach_by_key(recs, movies, "movie_id", ["title"], bounded=True)
+    return (titled.join(mine, "movie_id", "left")
             .select("rank", "movie_id", "score", "title", "my_rating"))
 
 
@@ -267,8 +269,14 @@ def log_run_metrics(rows: DataFrame, metrics_path: str) -> None:
     rows.write.mode("append").parquet(metrics_path)
 
 
+def _kept_split(ratings: DataFrame, seed: int, share: float) -> DataFrame:
+    """The split's working columns, persisted: training, metrics and ranking all reread it."""
+    split = split_by_hash(ratings.select("user_id", "movie_id", "rating"), seed, share)
+    return split.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _app_run(spark: SparkSession, data_dir: str, metrics_path: str):
-    split = split_by_hash(_ratings(spark, data_dir), APP_SEED, APP_SHARE)
+    split = _kept_split(_ratings(spark, data_dir), APP_SEED, APP_SHARE)
     model = factorization.fit_als(side(split, TRAIN), **APP_ALS)
     log_run_metrics(run_metrics(split, model, uuid.uuid4().hex), metrics_path)
     return split, model
@@ -277,7 +285,8 @@ def _app_run(spark: SparkSession, data_dir: str, metrics_path: str):
 def run_metrics_log(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
     """Train the serving model once and append its run metrics to a table."""
     path = metrics_path or scratch_path(spark, "run-metrics")
-    _app_run(spark, data_dir, path)
+    split, _ = _app_run(spark, data_dir, path)
+    split.unpersist()
     return spark.read.parquet(path)
 
 
@@ -299,6 +308,7 @@ def serve_user_recommendations(spark: SparkSession, data_dir: str,
     result = enriched.select("user_id", "movie_id", "prediction", "rank", "title",
                              F.col("vote_average").cast("double"), "release_date")
     result.write.parquet(out + "/recommendations")
+    split.unpersist()
     return spark.read.parquet(out + "/recommendations")
 
 
@@ -328,7 +338,7 @@ def als_held_out_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Popularity and factor models compared on one split, one row per model."""
     ratings = _study_ratings_with_import(spark, data_dir)
-    split = split_by_hash(ratings, STUDY_SEED, STUDY_SHARE)
+    split = _kept_split(ratings, STUDY_SEED, STUDY_SHARE)
     train, test = side(split, TRAIN), side(split, TEST)
     movies = read_table(spark, data_dir, "movies")
     relevant = relevant_items(test)
@@ -348,4 +358,7 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
         return quality.select(F.lit(name).alias("model"), "precision_at_20", "ndcg_at_20",
                               cover.scalar().alias("coverage"), rmse_col.alias("rmse"))
 
-    return summary("popularity", pop_lists, None).unionByName(summary("als", als_lists, rmse))
+    result = catalog.keep_small(
+        summary("popularity", pop_lists, None).unionByName(summary("als", als_lists, rmse)))
+    split.unpersist()
+    return result

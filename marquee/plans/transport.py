@@ -46,15 +46,11 @@ FROM transport_nodes WHERE population > 100000 AND population < 300000
 """
 
 
-def _start(nodes: DataFrame, edges: DataFrame, from_id: str | None) -> Column:
-    return F.lit(from_id) if from_id is not None else graph.most_connected_vertex(nodes, edges)
-
-
 def transport_hop_distances(spark: SparkSession, data_dir: str,
                             from_id: str | None = None) -> DataFrame:
     """Fewest hops from one place to every place it reaches."""
     nodes, edges = _graph(spark, data_dir)
-    return graph.hop_distances(nodes, edges, _start(nodes, edges, from_id))
+    return graph.hop_distances(nodes, edges, from_id)
 
 
 def transport_route_search(spark: SparkSession, data_dir: str, from_id: str | None = None,
@@ -62,8 +58,15 @@ def transport_route_search(spark: SparkSession, data_dir: str, from_id: str | No
                            max_hops: int = 10) -> DataFrame:
     """All fewest-hop routes from a place to any place with low < population < high."""
     nodes, edges = _graph(spark, data_dir)
-    start = _start(nodes, edges, from_id)
-    source = F.col("id") == start
-    target = ((F.col("population") > low) & (F.col("population") < high)
-              & F.coalesce(F.col("id") != start, F.lit(True)))
+
+    def start(adj: DataFrame) -> Column:
+        return F.lit(from_id) if from_id is not None else graph.most_connected(adj)
+
+    def source(adj: DataFrame) -> Column:
+        return F.col("id") == start(adj)
+
+    def target(adj: DataFrame) -> Column:
+        return ((F.col("population") > low) & (F.col("population") < high)
+                & F.coalesce(F.col("id") != start(adj), F.lit(True)))
+
     return graph.shortest_paths(nodes, edges, source, target, max_hops)

@@ -41,8 +41,11 @@ def test_filter_reaches_the_scan(spark, small_dir):
 
 
 def test_top_k_is_not_a_full_sort(spark, small_dir):
-    plan = _plan(recommend.popular_movies(spark, small_dir))
-    assert "TakeOrderedAndProject" in plan
+    from marquee.operators import popularity
+    from marquee.tables import read_table
+
+    plan = _plan(popularity.popular_movies(read_table(spark, small_dir, "movie_ratings"), None, 10))
+    assert "TakeOrderedAndProject" in plan and "Sort " not in plan
 
 
 def test_popular_list_is_a_scalar_subquery(spark, small_dir):
