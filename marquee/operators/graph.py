@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decimal_number
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import checkpointed
 
 
 def two_way_edges(edges: DataFrame) -> DataFrame:
@@ -59,12 +59,6 @@ def most_connected_vertex(vertices: DataFrame, edges: DataFrame) -> Column:
     return most_connected(adjacency(vertices, edges))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise into the checkpoint folder and drop the lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
                stop_at: DataFrame | None = None) -> DataFrame:
     """Rows (id, hops): fewest hops from any source to every reachable vertex.
@@ -77,8 +71,8 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
     def reaches_target(layer: DataFrame) -> bool:
         return stop_at is not None and not layer.join(stop_at, "id", "left_semi").isEmpty()
 
-    frontier = _cut(sources.select("id").distinct())
-    visited = _cut(frontier.withColumn("hops", F.lit(0)))
+    frontier = checkpointed(sources.select("id").distinct())
+    visited = checkpointed(frontier.withColumn("hops", F.lit(0)))
     if frontier.isEmpty() or reaches_target(frontier):
         return visited
     hop = 0
@@ -87,12 +81,12 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
         reached = (frontier.join(adj, frontier["id"] == adj["src"])
                    .select(adj["dst"].alias("id")).distinct()
                    .join(visited.select("id"), "id", "left_anti"))
-        frontier = _cut(reached)
+        frontier = checkpointed(reached)
         if frontier.isEmpty():
             break
         grown = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
         # Keep the partition count of the visited set steady instead of growing every round.
-        visited = _cut(grown.coalesce(max(visited.rdd.getNumPartitions(), frontier.rdd.getNumPartitions())))
+        visited = checkpointed(grown.coalesce(max(visited.rdd.getNumPartitions(), frontier.rdd.getNumPartitions())))
         if reaches_target(frontier):
             break
     return visited
@@ -103,7 +97,7 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, from_id: str | None = N
 
     Without `from_id` the search starts at the best-connected vertex.
     """
-    adj = _cut(adjacency(vertices, edges))
+    adj = checkpointed(adjacency(vertices, edges))
     start_value = F.lit(from_id) if from_id is not None else most_connected(adj)
     start = vertices.where(F.col("id") == start_value).select("id")
     layers = bfs_layers(start, adj)
@@ -120,17 +114,17 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
     yields one zero-hop path and nothing longer; no target within `max_hops`
     yields no rows. Edge attributes are ignored and parallel edges count once.
     """
-    adj = _cut(adjacency(vertices, edges))
+    adj = checkpointed(adjacency(vertices, edges))
     source = source(adj) if callable(source) else source
     target = target(adj) if callable(target) else target
     sources = vertices.where(source).select("id")
-    targets = _cut(vertices.where(target).select("id"))
+    targets = checkpointed(vertices.where(target).select("id"))
     layers = bfs_layers(sources, adj, max_hops=max_hops, stop_at=targets)
     reached = layers.join(targets, "id", "left_semi")
     best = reached.agg(F.min("hops").alias("L"))
     ends = reached.where(F.col("hops") == best.select("L").scalar())
     # Walk back one layer at a time: each partial path grows by a neighbour one hop closer.
-    paths = _cut(ends.select(F.col("id").alias("head"), F.col("id").alias("target"),
+    paths = checkpointed(ends.select(F.col("id").alias("head"), F.col("id").alias("target"),
                              F.col("hops").alias("level"), F.array(F.col("id")).alias("path")))
     depth = layers.agg(F.max("hops")).first()[0] or 0
     for _ in range(depth):
@@ -143,6 +137,6 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
                  .join(prev, (F.col("prev") == adj["src"]) & (F.col("prev_level") == F.col("level") - 1))
                  .select(F.col("prev").alias("head"), "target", F.col("prev_level").alias("level"),
                          F.concat(F.array(F.col("prev")), F.col("path")).alias("path")))
-        paths = _cut(done.unionByName(grown))
+        paths = checkpointed(done.unionByName(grown))
     return paths.select(F.col("head").alias("source"), "target",
                         (F.size("path") - 1).cast("int").alias("hops"), "path")

@@ -128,15 +128,16 @@ def cumulative_volume(ratings: DataFrame, item: str = "movie_id") -> DataFrame:
     Two-level plan: a running sum over the small distinct-volume table gives
     each volume's starting offset; a row number within each volume (ordered
     by id) places the item. No window ever sees the whole item table at once.
-    The distinct-volume table is broadcast: n distinct volumes need at least
-    n(n+1)/2 rows, so it holds at most sqrt(2 * rows) entries. The grand total
-    is read off that table too, so the ratings are aggregated only once.
+    The distinct-volume table is small (n distinct volumes need at least
+    n(n+1)/2 rows, so it holds at most sqrt(2 * rows) entries); adaptive
+    execution broadcasts it when its measured size allows. The grand total is
+    read off that table too, so the ratings are aggregated only once.
     """
     volumes = ratings.groupBy(item).agg(F.count("*").alias("volume"))
     groups = volume_groups(volumes)
     total = groups.agg(F.sum(F.col("m") * F.col("volume")).alias("total"))
     within = Window.partitionBy("volume").orderBy(F.col(item).asc())
-    placed = (volumes.join(F.broadcast(groups), "volume")
+    placed = (volumes.join(groups, "volume")
               .withColumn("j", F.row_number().over(within).cast("bigint")))
     running = F.col("volume_before") + F.col("volume") * F.col("j")
     return placed.select(

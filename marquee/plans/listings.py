@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import regression
+from marquee.session import checkpointed
 from marquee.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -163,7 +164,9 @@ def listing_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out
+    study = checkpointed(out)
+    display_line(study)
+    return study
 
 
 def display_line(study: DataFrame) -> str:

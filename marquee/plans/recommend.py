@@ -19,7 +19,7 @@ from marquee.operators import catalog, evaluation, factorization, messages, popu
 from marquee.operators.ratings import (
     TEST, TRAIN, import_personal_ratings, prepare_ratings, relevant_items, side, split_by_hash,
 )
-from marquee.session import scratch_path
+from marquee.session import checkpointed, scratch_path
 from marquee.tables import read_table
 
 STUDY_SEED, STUDY_SHARE = 1492, 0.8
@@ -358,7 +358,7 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
         return quality.select(F.lit(name).alias("model"), "precision_at_20", "ndcg_at_20",
                               cover.scalar().alias("coverage"), rmse_col.alias("rmse"))
 
-    result = catalog.keep_small(
+    result = checkpointed(
         summary("popularity", pop_lists, None).unionByName(summary("als", als_lists, rmse)))
     split.unpersist()
     return result

@@ -62,6 +62,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def checkpointed(df):
+    """Materialise a DataFrame once in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that feed several branches (a ranked
+    list, a metric table) and for the per-round state of iterative jobs, so
+    later steps never recompute them and a lost executor never replays a long
+    lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder.
 
