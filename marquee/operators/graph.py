@@ -140,3 +140,14 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
         paths = checkpointed(done.unionByName(grown))
     return paths.select(F.col("head").alias("source"), "target",
                         (F.size("path") - 1).cast("int").alias("hops"), "path")
+
+
+def path_vertices(paths: DataFrame, vertices: DataFrame) -> DataFrame:
+    """One row per vertex of each path, in order, with the vertex's attributes.
+
+    Edge columns are dropped; the path is identified by its source, target and
+    the whole id sequence.
+    """
+    steps = paths.select("source", "target", "path", F.posexplode("path").alias("step", "id"))
+    return steps.join(vertices, "id", "left").select("source", "target", "path", "step", "id",
+                                                      *[c for c in vertices.columns if c != "id"])

@@ -62,8 +62,9 @@ def topic_relay(spark: SparkSession, data_dir: str, target: str = "relay-out",
     records = (sources.replay_stream(spark, _records_path(data_dir), pattern=pattern) if pattern
                else sources.replay_stream(spark, _records_path(data_dir), topics=RELAY_TOPICS))
     relayed = streams.relay_rows(records, target)
-    sources.check_sink("parquet", target, relayed)
-    runner.run_append(relayed, out, checkpoint or out + "-checkpoint")
+    query = sources.write_stream_to_topic(relayed, checkpoint or out + "-checkpoint", "parquet",
+                                          target, path=out)
+    query.awaitTermination()
     return spark.read.parquet(out)
 
 

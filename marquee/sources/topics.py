@@ -110,6 +110,36 @@ def publish(df: DataFrame, fmt: str, topic: str | None = None, path: str | None
         raise ValueError(f"unsupported message sink format: {fmt}")
 
 
+def write_stream_to_topic(stream: DataFrame, checkpoint: str, fmt: str, topic: str | None = None,
+                          path: str | None = None, bootstrap_servers: str | None = None,
+                          available_now: bool = True, processing_time: str | None = None):
+    """Start a streaming write of messages to a topic; returns the running query.
+
+    Kafka receives key, value and topic (fixed, or the row's `topic` column);
+    the Parquet form appends every column of the stream to a topic folder.
+    Both are exactly-once across restarts through the checkpoint.
+    """
+    check_sink(fmt, topic, stream)
+    if fmt == "kafka":
+        if not bootstrap_servers:
+            raise ValueError("kafka sink needs bootstrap servers")
+        writer = (to_message_columns(stream, topic).writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers))
+    elif fmt == "parquet":
+        if not path:
+            raise ValueError("parquet sink needs a path")
+        out = stream if topic is None or "topic" in stream.columns else stream.withColumn("topic", F.lit(topic))
+        writer = out.writeStream.format("parquet").option("path", path)
+    else:
+        raise ValueError(f"unsupported message sink format: {fmt}")
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a TCP socket as a stream (column `value`); for tests and demos."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()

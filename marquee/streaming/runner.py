@@ -80,6 +80,21 @@ def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str, name: str
                        processing_time, timeout)
 
 
+def run_to_memory(stream: DataFrame, name: str, output_mode: str = "complete",
+                  checkpoint: str | None = None, available_now: bool = True,
+                  processing_time: str | None = None, timeout: float | None = None) -> StreamingQuery:
+    """Keep a small live result as an in-memory table named `name`, queryable with SQL.
+
+    The table lives in the driver, so this suits small results such as a few
+    aggregated keys; large results belong in a file sink.
+    """
+    writer = stream.writeStream.format("memory").queryName(name).outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    query = _trigger(writer, available_now and not processing_time, processing_time).start()
+    return _finish(query, available_now and not processing_time, timeout)
+
+
 def print_batch(rows: int = 20) -> Callable[[DataFrame, int], None]:
     """A batch handler that prints the first rows of each batch, like the console sink."""
     def show(batch: DataFrame, batch_id: int) -> None:

@@ -105,3 +105,15 @@ def test_two_way_edges_keep_everything(spark):
     assert len(out) == 2 * edges.count()
     costs = sorted((r["src"], r["dst"], r["cost"]) for r in out if r["src"] == "D")
     assert ("D", "B", None) in costs and ("D", "C", -1.0) in costs
+
+
+def test_path_vertices_keep_order_and_attributes(spark):
+    nodes, edges = _tiny(spark)
+    paths = graph.shortest_paths(nodes, edges, F.col("id") == "A", F.col("population") > 100)
+    steps = graph.path_vertices(paths, nodes).collect()
+    by_path = {}
+    for r in steps:
+        by_path.setdefault(tuple(r["path"]), []).append((r["step"], r["id"], r["population"]))
+    for path, rows in by_path.items():
+        assert [i for _, i, _ in sorted(rows)] == list(path)
+    assert all(p is not None for rows in by_path.values() for _, _, p in rows)

@@ -104,3 +104,25 @@ def test_sink_checks_reject_missing_target(spark):
         sources.check_subscription(["topic-.*"], None)
     with pytest.raises(ValueError):
         sources.check_subscription(None, None)
+
+
+def test_memory_table_holds_live_counts(spark, small_dir, scratch):
+    readings = read_table(spark, small_dir, "activity")
+    src = os.path.join(scratch, "src")
+    readings.coalesce(2).write.parquet(src)
+    stream = activity.file_stream(spark, src, readings.schema, "parquet", 1)
+    runner.run_to_memory(activity.label_counts(stream), "live_label_counts", "complete")
+    got = spark.sql("SELECT gt, n FROM live_label_counts").collect()
+    assert compare(got, activity.label_counts(readings).collect()) is None
+
+
+def test_stream_topic_sink_appends_with_target(spark, small_dir, scratch):
+    records = read_table(spark, small_dir, "topic_records")
+    src = os.path.join(scratch, "records")
+    records.write.parquet(src)
+    stream = streams.relay_rows(sources.replay_stream(spark, src, pattern="user-.*|chatter"), "copy")
+    out = os.path.join(scratch, "topic")
+    sources.write_stream_to_topic(stream, out + "-ck", "parquet", "copy", path=out).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == records.where(F.col("topic").isin("user-requests", "chatter")).count()
+    assert {r[0] for r in got.select("topic").distinct().collect()} == {"copy"}
