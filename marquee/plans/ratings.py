@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from marquee.functions import release_year, utf8_text
 from marquee.operators import catalog, messages, popularity, ratings
 from marquee.plans.recommend import STUDY_SEED, STUDY_SHARE, split_sql
 from marquee.tables import read_table
@@ -125,7 +125,6 @@ EXTERNAL_MOVIE_KEY_SQL = f"SELECT movie_id, {EXTERNAL_KEY_SQL.format(c='imdb_id'
 
 def metadata_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year parsed from each metadata row's date text."""
-    from marquee.functions import release_year
     meta = read_table(spark, data_dir, "movie_metadata")
     return meta.select("imdb_id", "release_date", release_year("release_date").alias("release_year"))
 
@@ -180,7 +179,6 @@ LEFT JOIN meta ON meta.imdb_id = keys.ext_key AND meta.rn = 1
 def delimited_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings parsed from the '::'-separated lines on the rating topic."""
     records = messages.topic_rows(read_table(spark, data_dir, "topic_records"), messages.RATING_LINES)
-    from marquee.functions import utf8_text
     return messages.parse_rating_lines(records.select(utf8_text("value").alias("line")))
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from oracle_compare import compare
 from pyspark.sql import functions as F
 
 from marquee.plans import activity as activity_plans
+from marquee.plans import topics as topic_plans
 from marquee.sources import topics as sources
 from marquee.streaming import activity, runner
 from marquee.streaming import topics as streams
@@ -81,8 +83,6 @@ def test_backlog_drain_second_run_returns_only_new(spark, small_dir, scratch):
     src = os.path.join(folder, "topic_records.parquet")
     records.where(F.col("partition") == 0).coalesce(1).write.parquet(src)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    from marquee.plans import topics as topic_plans
-
     first = topic_plans.topic_backlog_drain(spark, folder, out_path=out, checkpoint=ck).count()
     records.where(F.col("partition") != 0).coalesce(1).write.mode("append").parquet(src)
     second = topic_plans.topic_backlog_drain(spark, folder, out_path=out, checkpoint=ck).count()
@@ -94,8 +94,6 @@ def test_backlog_drain_second_run_returns_only_new(spark, small_dir, scratch):
 
 def test_sink_checks_reject_missing_target(spark):
     df = spark.createDataFrame([("v",)], "value string")
-    import pytest
-
     with pytest.raises(ValueError):
         sources.check_sink(None, "t", df)
     with pytest.raises(ValueError):
