@@ -106,12 +106,15 @@ def user_ranked_movie_lists(ratings: DataFrame) -> DataFrame:
 
 
 def working_columns(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Project the columns later jobs need, spread by user, and keep them.
+    """Project the columns later jobs need, spread evenly, and keep them.
 
     Projection happens before persisting, so the cache holds only three
-    columns. The caller releases it with `unpersist()` when done.
+    columns. Range partitioning on (user, movie) uses sampled bounds, so even
+    a user holding a large share of all rows is split over several partitions
+    while each partition still covers a contiguous key range. The caller
+    releases the table with `unpersist()` when done.
     """
     projected = ratings.select("user_id", "movie_id", "rating")
-    spread = (projected.repartition(partitions, "user_id") if partitions
-              else projected.repartition("user_id"))
+    spread = (projected.repartitionByRange(partitions, "user_id", "movie_id") if partitions
+              else projected.repartitionByRange("user_id", "movie_id"))
     return spread.persist()

@@ -186,8 +186,8 @@ def als_top_users_per_movie(spark: SparkSession, data_dir: str, k: int = 3) -> D
 
 def _held_out_ranking(model: ALSModel, split: DataFrame, users: DataFrame) -> DataFrame:
     pairs = (side(split, TEST).select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
-             .distinct()
-             .join(users.select(F.col("user_id").cast("bigint")), "user_id", "left_semi"))
+             .join(users.select(F.col("user_id").cast("bigint")), "user_id", "left_semi")
+             .distinct())
     scored = factorization.score_pairs(model, pairs)
     return factorization.rank_within(scored).select(
         "user_id", "movie_id", F.col("prediction").cast("float"), "rank")
