@@ -59,19 +59,20 @@ def most_connected_vertex(vertices: DataFrame, edges: DataFrame) -> Column:
 
 
 def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
-               stop_at: DataFrame | None = None) -> DataFrame:
+               stop_at: DataFrame | None = None, compact_every: int = 4) -> DataFrame:
     """Rows (id, hops): fewest hops from any source to every reachable vertex.
 
     With `stop_at`, the search ends after the first layer that contains one
-    of those vertices. With `max_hops`, it ends after that many hops. The new
-    frontier and the visited set are checkpointed every round, so each round's
-    plan is two leaves deep whatever the number of rounds.
+    of those vertices. With `max_hops`, it ends after that many hops. Every
+    new frontier is checkpointed; the visited set is the union of checkpointed
+    layers, compacted into one checkpoint every `compact_every` rounds, so a
+    round's plan never reaches further back than a few checkpoints.
     """
     def reaches_target(layer: DataFrame) -> bool:
         return stop_at is not None and not layer.join(stop_at, "id", "left_semi").isEmpty()
 
     frontier = checkpointed(sources.select("id").distinct())
-    visited = checkpointed(frontier.withColumn("hops", F.lit(0)))
+    visited = frontier.withColumn("hops", F.lit(0))
     if frontier.isEmpty() or reaches_target(frontier):
         return visited
     hop = 0
@@ -83,9 +84,9 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
         frontier = checkpointed(reached)
         if frontier.isEmpty():
             break
-        grown = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
-        # Keep the partition count of the visited set steady instead of growing every round.
-        visited = checkpointed(grown.coalesce(max(visited.rdd.getNumPartitions(), frontier.rdd.getNumPartitions())))
+        visited = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
+        if hop % compact_every == 0:
+            visited = checkpointed(visited.coalesce(max(1, adj.rdd.getNumPartitions())))
         if reaches_target(frontier):
             break
     return visited

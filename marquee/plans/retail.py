@@ -24,8 +24,9 @@ RETAIL_SCHEMA = T.StructType([
 def read_retail_folder(spark: SparkSession, folder: str, keep: bool = True) -> DataFrame:
     """Every CSV file of the folder as one typed table, optionally kept in memory.
 
-    A kept table serves several aggregates from one scan; release it with
-    `unpersist()` when done.
+    A kept table serves several separate aggregates from one scan; release it
+    with `unpersist()` when done. A single aggregate with several functions
+    (as in `invoice_profile`) needs one scan and no cache.
     """
     lines = read_csv_typed(spark, folder, RETAIL_SCHEMA)
     return lines.persist() if keep else lines
