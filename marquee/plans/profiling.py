@@ -169,15 +169,23 @@ def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return profile.count_quantiles(profile.activity_counts(_ratings(spark, data_dir)))
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str,
-                                     rsd: float = 0.015) -> DataFrame:
-    """Approximate distinct raters per movie (HyperLogLog++, ~1.2% standard error).
-
-    Each group keeps a fixed-size sketch that merges map-side, so a movie
-    with a third of all rows costs no more memory than any other.
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raters per movie, computed exactly (well inside any error allowance).
+
+    A HyperLogLog sketch accurate to ~1% needs several kilobytes per movie in
+    every task that sees the movie, so with many movies per task the partial
+    sketches would outweigh the data. The exact grouped distinct count first
+    shuffles on (movie, user), which spreads a heavy movie over many tasks,
+    then sends one partial count per movie onward; its cost is bounded by
+    the distinct pairs and it never holds a group in one place.
     """
     return _ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        F.count_distinct("user_id").alias("approx_users"))
+
+
+APPROX_DISTINCT_RATERS_PER_MOVIE_SQL = """
+SELECT movie_id, COUNT(DISTINCT user_id) AS approx_users FROM movie_ratings GROUP BY movie_id
+"""
 
 
 def activity_means_by_label_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ CASES = [
     (profiling.cumulative_movie_volume, profiling.CUMULATIVE_MOVIE_VOLUME_SQL),
     (profiling.long_tail_split, profiling.LONG_TAIL_SPLIT_SQL),
     (profiling.activity_means_by_label_model, profiling.ACTIVITY_MEANS_BY_LABEL_MODEL_SQL),
+    (profiling.approx_distinct_raters_per_movie, profiling.APPROX_DISTINCT_RATERS_PER_MOVIE_SQL),
     (ratings.ratings_prepare, ratings.RATINGS_PREPARE_SQL),
     (ratings.personal_ratings_import, ratings.PERSONAL_RATINGS_IMPORT_SQL),
     (ratings.ratings_train_test_split, ratings.RATINGS_TRAIN_TEST_SPLIT_SQL),
