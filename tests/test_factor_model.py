@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from oracle_compare import run_sql
 from pyspark.sql import functions as F
 
 from marquee.operators import factorization
 from marquee.operators.ratings import TEST, TRAIN, side, split_by_hash
+from marquee.plans import ratings as rating_plans
 from marquee.plans import recommend
 from marquee.tables import read_table
 
@@ -123,3 +125,83 @@ def test_offline_study_popularity_row_matches_popularity_metrics(spark, small_di
     assert study["popularity"]["rmse"] is None
     for name in ("precision_at_20", "ndcg_at_20", "coverage"):
         assert 0.0 <= study["als"][name] <= 1.0
+
+
+def test_top_users_per_movie_matches_brute_force(fitted):
+    _, model = fitted
+    users, items = _factors(model)
+    got = {}
+    for r in factorization.top_users_per_item(model, 3).collect():
+        got.setdefault(r["movie_id"], []).append((r["rank"], r["user_id"], r["score"]))
+    user_ids = sorted(users)
+    matrix = np.array([users[u] for u in user_ids], dtype=np.float32)
+    for m, vec in list(items.items())[:40]:
+        scores = matrix @ vec.astype(np.float32)
+        want = sorted(zip(user_ids, scores), key=lambda t: (-t[1], t[0]))[:3]
+        mine = sorted(got[m])
+        assert len(mine) == min(3, len(user_ids))
+        for (_, _, s), (_, w) in zip(mine, want):
+            assert math.isclose(s, float(w), rel_tol=1e-4, abs_tol=1e-5)
+
+
+def test_most_recommended_counts_lists(spark, small_dir):
+    rows = recommend.most_recommended_movies(spark, small_dir).collect()
+    lists = recommend.als_top_movies_per_user(spark, small_dir).collect()
+    counts = {}
+    for r in lists:
+        counts[r["movie_id"]] = counts.get(r["movie_id"], 0) + 1
+    want = sorted(counts.items(), key=lambda t: (-t[1], t[0]))[:20]
+    assert [(r["movie_id"], r["n_users"]) for r in sorted(rows, key=lambda r: r["rank"])] == want
+    n_users = len({r["user_id"] for r in lists})
+    assert all(r["n_users"] <= n_users for r in rows)
+
+
+def test_held_out_ranking_metrics_match_python(spark, small_dir):
+    pairs = recommend.als_predict_pairs(spark, small_dir).collect()
+    per_user = {}
+    for r in pairs:
+        u = per_user.setdefault(r["user_id"], {"pred": {}, "rel": set()})
+        u["pred"][r["movie_id"]] = r["prediction"]
+        if r["rating"] > 2.5:
+            u["rel"].add(r["movie_id"])
+    aps, p5s = [], []
+    for u in per_user.values():
+        if not u["rel"]:
+            continue
+        order = [m for m, _ in sorted(u["pred"].items(), key=lambda t: (-t[1], t[0]))][:15]
+        hits, total = 0, 0.0
+        for i, m in enumerate(order, 1):
+            if m in u["rel"]:
+                hits += 1
+                total += hits / i
+        aps.append(total / len(u["rel"]))
+        p5s.append(sum(1 for m in order[:5] if m in u["rel"]) / 5)
+    got = {r["metric"]: r["value"] for r in recommend.als_held_out_ranking_metrics(spark, small_dir).collect()}
+    assert math.isclose(got["mean_average_precision"], sum(aps) / len(aps), rel_tol=1e-9)
+    assert math.isclose(got["precision_at_5"], sum(p5s) / len(p5s), rel_tol=1e-9)
+
+
+def test_serving_rows_are_requested_held_out_pairs(spark, small_dir):
+    served = recommend.serve_user_recommendations(spark, small_dir).collect()
+    split = split_by_hash(read_table(spark, small_dir, "movie_ratings"), recommend.APP_SEED,
+                          recommend.APP_SHARE)
+    train = side(split, TRAIN).collect()
+    test = side(split, TEST).collect()
+    users = {r["user_id"] for r in train}
+    movies = {r["movie_id"] for r in train}
+    requested = {r[0] for r in recommend.messages.requested_user_ids(
+        read_table(spark, small_dir, "topic_records")).collect()}
+    want = {(r["user_id"], r["movie_id"]) for r in test
+            if r["user_id"] in requested and r["user_id"] in users and r["movie_id"] in movies}
+    assert {(r["user_id"], r["movie_id"]) for r in served} == want
+    assert len(served) == len(want)
+
+
+def test_study_popularity_row_matches_sql(spark, small_dir):
+    lists_cte = f"""base AS ({rating_plans.PERSONAL_RATINGS_IMPORT_SQL}),
+{recommend.POPULARITY_LISTS_CTE.replace("FROM movie_ratings WHERE", "FROM base WHERE", 1)}"""
+    sql = recommend.ranking_metrics_sql(lists_cte, 20)
+    want = {m: v for m, _, v in run_sql(small_dir, sql)}
+    row = {r["model"]: r for r in recommend.offline_recommender_study(spark, small_dir).collect()}["popularity"]
+    assert math.isclose(row["precision_at_20"], want["precision_at_k"], rel_tol=1e-9, abs_tol=1e-12)
+    assert math.isclose(row["ndcg_at_20"], want["ndcg_at_k"], rel_tol=1e-9, abs_tol=1e-12)
