@@ -78,7 +78,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder.
 
     Jobs that must materialise data (model folders, stream checkpoints,
-    stand-in files) write below this path, which is unique per call, so a run
+    exported copies of tables) write below this path, which is unique per call, so a run
     never touches data it did not create.
     """
     base = ensure_checkpoint_dir(spark)
