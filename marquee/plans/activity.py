@@ -16,8 +16,14 @@ from marquee.streaming import activity, runner
 from marquee.tables import read_table, table_path
 
 
-def readings_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """The readings table as a stream, with the schema of a batch read."""
+def readings_stream(spark: SparkSession, data_dir: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """The readings table as a stream, with the schema of a batch read.
+
+    Without a per-trigger file limit each trigger takes every new file, so
+    catching up on a large folder is a few big batches rather than one batch
+    per file.
+    """
     path = table_path(data_dir, "activity")
     schema = read_table(spark, data_dir, "activity").schema
     return activity.file_stream(spark, glob_path(path), schema, "parquet", files_per_trigger)
