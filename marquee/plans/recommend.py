@@ -344,7 +344,9 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
     relevant = relevant_items(test)
     pop_lists = popularity.popularity_lists(train, test, k)
     model = factorization.fit_als(train, **STUDY_ALS)
-    als_lists = factorization.top_item_lists(model, k).join(relevant, "user_id", "inner")
+    # Only users with a relevant test movie are evaluated, so only they are scored.
+    als_lists = (factorization.top_item_lists(model, k, users=relevant)
+                 .join(relevant, "user_id", "inner"))
     rmse = (factorization.score_pairs(model, test.select("user_id", "movie_id", "rating"))
             .agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")))
 
