@@ -59,3 +59,22 @@ def test_skewed_user_lists_match_pandas(spark):
     assert lists[1] == [m for _, m in heavy]
     sets = {r["user_id"]: r["n_movies"] for r in ratings.user_rated_movie_sets(df).collect()}
     assert sets[1] == len({m for u, m, _ in rows if u == 1})
+
+
+def test_ranking_splits_heavy_groups_exactly(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marquee.operators import factorization
+
+    # Made-up scores: user 1 is heavy (600 rows, many tied scores), others are light.
+    rows = [(1, m, float((m * 37) % 50) / 7) for m in range(600)]
+    rows += [(u, m, float((u * m) % 11)) for u in range(2, 40) for m in range(5)]
+    rows += [(3, 999, None)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, prediction double").repartition(6)
+    got = factorization.rank_within(df, heavy_rows=50, slices=8)
+    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
+    want = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    key = ["user_id", "movie_id", "prediction", "rank"]
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == \
+        sorted(tuple(r) for r in want.select(*key).collect())
