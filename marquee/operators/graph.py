@@ -12,10 +12,11 @@ to the number of paths returned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decimal_number
+from marquee.operators.ranking import rank_within
 from marquee.session import checkpointed
 
 
@@ -40,11 +41,14 @@ def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def vertices_between(vertices: DataFrame, column: str, low, high) -> DataFrame:
-    """Vertices with low < column < high, ranked by that column then id."""
+    """Vertices with low < column < high, ranked by that column then id.
+
+    The rank is global, so it uses the sliced ranking rather than a window
+    over one partition.
+    """
     kept = vertices.where((F.col(column) > F.lit(low)) & (F.col(column) < F.lit(high)))
-    order = [F.col(column).asc(), F.col("id").asc()]
-    return kept.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                       *vertices.columns)
+    ranked = rank_within(kept.withColumn("_neg", -F.col(column).cast("double")), [], "_neg", "id")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *vertices.columns)
 
 
 def most_connected(adj: DataFrame) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.ranking import rank_within
+
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -126,8 +128,9 @@ def cumulative_volume(ratings: DataFrame, item: str = "movie_id") -> DataFrame:
     """Items by falling volume (ties by id) with running total and share.
 
     Two-level plan: a running sum over the small distinct-volume table gives
-    each volume's starting offset; a row number within each volume (ordered
-    by id) places the item. No window ever sees the whole item table at once.
+    each volume's starting offset; each item's place within its volume (by
+    id) comes from a ranking that splits a volume shared by very many items
+    over several tasks. No window ever sees the whole item table at once.
     The distinct-volume table is small (n distinct volumes need at least
     n(n+1)/2 rows, so it holds at most sqrt(2 * rows) entries); adaptive
     execution broadcasts it when its measured size allows. The grand total is
@@ -136,9 +139,9 @@ def cumulative_volume(ratings: DataFrame, item: str = "movie_id") -> DataFrame:
     volumes = ratings.groupBy(item).agg(F.count("*").alias("volume"))
     groups = volume_groups(volumes)
     total = groups.agg(F.sum(F.col("m") * F.col("volume")).alias("total"))
-    within = Window.partitionBy("volume").orderBy(F.col(item).asc())
-    placed = (volumes.join(groups, "volume")
-              .withColumn("j", F.row_number().over(within).cast("bigint")))
+    placed = rank_within(volumes.withColumn("_neg_id", -F.col(item).cast("double")),
+                         ["volume"], "_neg_id", item, rank_col="j")
+    placed = placed.join(groups, "volume")
     running = F.col("volume_before") + F.col("volume") * F.col("j")
     return placed.select(
         F.col(item), F.col("volume"),
