@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.operators import popularity
@@ -50,3 +52,15 @@ def test_top_k_is_not_a_full_sort(spark, small_dir):
 def test_popular_list_is_a_scalar_subquery(spark, small_dir):
     plan = _plan(recommend.popularity_lists(spark, small_dir))
     assert "Subquery" in plan
+
+
+def test_global_ranking_has_no_single_partition_exchange(spark, small_dir):
+    from marquee.plans import transport
+
+    plan = _plan(transport.transport_places_by_population(spark, small_dir))
+    assert "SinglePartition" not in plan
+
+
+def test_distinct_raters_shuffle_on_movie_and_user_first(spark, small_dir):
+    plan = _plan(profiling.approx_distinct_raters_per_movie(spark, small_dir))
+    assert re.search(r"hashpartitioning\(movie_id#\d+L, user_id#\d+L", plan)
