@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.ranking import rank_within
+from marquee.session import checkpointed
 
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -134,9 +135,10 @@ def cumulative_volume(ratings: DataFrame, item: str = "movie_id") -> DataFrame:
     The distinct-volume table is small (n distinct volumes need at least
     n(n+1)/2 rows, so it holds at most sqrt(2 * rows) entries); adaptive
     execution broadcasts it when its measured size allows. The grand total is
-    read off that table too, so the ratings are aggregated only once.
+    read off that table too; the per-item volumes are materialised once, so
+    the ratings are scanned and aggregated only once.
     """
-    volumes = ratings.groupBy(item).agg(F.count("*").alias("volume"))
+    volumes = checkpointed(ratings.groupBy(item).agg(F.count("*").alias("volume")))
     groups = volume_groups(volumes)
     total = groups.agg(F.sum(F.col("m") * F.col("volume")).alias("total"))
     placed = rank_within(volumes.withColumn("_neg_id", -F.col(item).cast("double")),

@@ -131,20 +131,20 @@ def listing_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     split = regression.split_listings(listings, SPLIT_SEED, TRAIN_SHARE)
     train = split.where((F.col("side") == "train") & F.col("bedrooms").isNotNull())
     test = split.where((F.col("side") == "test") & F.col("bedrooms").isNotNull())
-    line = regression.line_fit(train, "bedrooms")
+    line = checkpointed(regression.line_fit(train, "bedrooms"))
     slope, intercept = line.select("slope").scalar(), line.select("intercept").scalar()
     line_scored = test.select("price", (slope * F.col("bedrooms") + intercept).alias("prediction"))
-    line_err = regression.squared_error_metrics(line_scored, "price", "prediction")
+    line_err = checkpointed(regression.squared_error_metrics(line_scored, "price", "prediction"))
 
     full = _complete_split(spark, data_dir)
     full_train = full.where(F.col("side") == "train").drop("side")
     full_test = full.where(F.col("side") == "test").drop("side")
     model = regression.fit_price_model(full_train)
     full_scored = model.transform(full_test)
-    full_err = regression.squared_error_metrics(full_scored, "price", "prediction")
+    full_err = checkpointed(regression.squared_error_metrics(full_scored, "price", "prediction"))
 
-    n_train_line = train.agg(F.count("*").cast("double").alias("v"))
-    n_train_full = full_train.agg(F.count("*").cast("double").alias("v"))
+    n_train_line = checkpointed(train.agg(F.count("*").cast("double").alias("v")))
+    n_train_full = checkpointed(full_train.agg(F.count("*").cast("double").alias("v")))
 
     def row(model_name: str, metric: str, value) -> DataFrame:
         return n_train_line.select(F.lit(model_name).alias("model"), F.lit(metric).alias("metric"),

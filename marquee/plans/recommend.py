@@ -323,7 +323,7 @@ def _user_lists(scored: DataFrame, depth: int) -> DataFrame:
 
 def als_held_out_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP and precision@5 of each user's scored test movies ordered by score."""
-    pairs = als_predict_pairs(spark, data_dir)
+    pairs = checkpointed(als_predict_pairs(spark, data_dir))
     lists = _user_lists(pairs, 15)
     relevant = relevant_items(pairs)
     joined = lists.join(relevant, "user_id", "inner")
@@ -342,11 +342,11 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
     train, test = side(split, TRAIN), side(split, TEST)
     movies = read_table(spark, data_dir, "movies")
     relevant = relevant_items(test)
-    pop_lists = popularity.popularity_lists(train, test, k)
+    pop_lists = checkpointed(popularity.popularity_lists(train, test, k))
     model = factorization.fit_als(train, **STUDY_ALS)
     # Only users with a relevant test movie are evaluated, so only they are scored.
-    als_lists = (factorization.top_item_lists(model, k, users=relevant)
-                 .join(relevant, "user_id", "inner"))
+    als_lists = checkpointed(factorization.top_item_lists(model, k, users=relevant)
+                             .join(relevant, "user_id", "inner"))
     rmse = (factorization.score_pairs(model, test.select("user_id", "movie_id", "rating"))
             .agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")))
 
