@@ -57,11 +57,6 @@ def most_connected(adj: DataFrame) -> Column:
     return degree.orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).select("id").scalar()
 
 
-def most_connected_vertex(vertices: DataFrame, edges: DataFrame) -> Column:
-    """Scalar column: the id with the most distinct neighbours, ties by id."""
-    return most_connected(adjacency(vertices, edges))
-
-
 def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
                stop_at: DataFrame | None = None, compact_every: int = 4) -> DataFrame:
     """Rows (id, hops): fewest hops from any source to every reachable vertex.

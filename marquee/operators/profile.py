@@ -27,10 +27,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def columns_of_types(df: DataFrame, types: tuple) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
-
-
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows (column_name, statistic, value) for count, mean, stddev, min, max.
 

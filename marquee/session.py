@@ -8,7 +8,6 @@ the broadcast threshold.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,12 +82,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     base = ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/marquee-" + label + "-" + uuid.uuid4().hex[:12]
-
-
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so a path can be handed to local Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
