@@ -1,7 +1,8 @@
 """Property-graph search over vertex and edge DataFrames.
 
 Breadth-first search runs one join per hop: the current frontier joins the
-adjacency table, already-visited vertices are removed with an anti-join, and
+adjacency table (kept hash-partitioned by source, so only the frontier moves),
+already-visited vertices are removed with an anti-join, and
 the new frontier is checkpointed to the shared checkpoint folder so lineage
 (and recomputation after a lost executor) stays one hop deep. Only the
 frontier and the per-vertex hop count are kept; whole paths are never carried
@@ -12,6 +13,7 @@ to the number of paths returned.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,20 @@ def two_way_edges(edges: DataFrame) -> DataFrame:
     return typed.unionByName(reverse)
 
 
+def kept_adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The adjacency table hash-partitioned by source and kept for the search.
+
+    A kept table retains its partitioning, so every round's join shuffles only
+    the frontier and reads the adjacency where it lies; a lost block is
+    rebuilt from the edge files. Release it with `unpersist()`.
+    """
+    spark = vertices.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adj = adjacency(vertices, edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    adj.count()
+    return adj
+
+
 def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs of two-way edges whose ends are both vertices."""
     ids = vertices.select(F.col("id"))
@@ -96,10 +112,11 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, from_id: str | None = N
 
     Without `from_id` the search starts at the best-connected vertex.
     """
-    adj = checkpointed(adjacency(vertices, edges))
+    adj = kept_adjacency(vertices, edges)
     start_value = F.lit(from_id) if from_id is not None else most_connected(adj)
     start = vertices.where(F.col("id") == start_value).select("id")
-    layers = bfs_layers(start, adj)
+    layers = checkpointed(bfs_layers(start, adj))
+    adj.unpersist()
     return layers.select("id", F.col("hops").cast("int"))
 
 
@@ -113,7 +130,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
     yields one zero-hop path and nothing longer; no target within `max_hops`
     yields no rows. Edge attributes are ignored and parallel edges count once.
     """
-    adj = checkpointed(adjacency(vertices, edges))
+    adj = kept_adjacency(vertices, edges)
     source = source(adj) if callable(source) else source
     target = target(adj) if callable(target) else target
     sources = vertices.where(source).select("id")
@@ -137,6 +154,7 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
                  .select(F.col("prev").alias("head"), "target", F.col("prev_level").alias("level"),
                          F.concat(F.array(F.col("prev")), F.col("path")).alias("path")))
         paths = checkpointed(done.unionByName(grown))
+    adj.unpersist()
     return paths.select(F.col("head").alias("source"), "target",
                         (F.size("path") - 1).cast("int").alias("hops"), "path")
 
