@@ -72,9 +72,16 @@ def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str, name: str
     always see the latest totals. `show`, if given, also receives each batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-        if show is not None:
+        if show is None:
+            batch.write.mode("overwrite").parquet(out_path)
+            return
+        # Two outputs from one batch: keep it so the aggregate is not computed twice.
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(out_path)
             show(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return run_batches(aggregate, handle, checkpoint, "complete", name, available_now,
                        processing_time, timeout)
