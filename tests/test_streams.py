@@ -124,3 +124,15 @@ def test_stream_topic_sink_appends_with_target(spark, small_dir, scratch):
     got = spark.read.parquet(out)
     assert got.count() == records.where(F.col("topic").isin("user-requests", "chatter")).count()
     assert {r[0] for r in got.select("topic").distinct().collect()} == {"copy"}
+
+
+def test_interval_trigger_runs_then_stops(spark, small_dir, scratch):
+    readings = read_table(spark, small_dir, "activity")
+    folder = os.path.join(scratch, "files")
+    readings.repartition(3).write.option("ignoreNullFields", "false").json(folder)
+    out, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    table = activity_plans.ingest_readings(spark, folder, "readings_interval", out, ck,
+                                           available_now=False, processing_time="1 second",
+                                           timeout=12)
+    assert not spark.streams.active
+    assert compare(table.select(*readings.columns).collect(), readings.collect()) is None
