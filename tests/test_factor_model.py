@@ -205,3 +205,21 @@ def test_study_popularity_row_matches_sql(spark, small_dir):
     row = {r["model"]: r for r in recommend.offline_recommender_study(spark, small_dir).collect()}["popularity"]
     assert math.isclose(row["precision_at_20"], want["precision_at_k"], rel_tol=1e-9, abs_tol=1e-12)
     assert math.isclose(row["ndcg_at_20"], want["ndcg_at_k"], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_serving_enrichment_matches_sql(spark, small_dir):
+    served = recommend.serve_user_recommendations(spark, small_dir).collect()
+    meta_sql = f"""
+    WITH keys AS (SELECT movie_id, {rating_plans.EXTERNAL_KEY_SQL.format(c='imdb_id')} AS ext_key FROM links),
+    meta AS (SELECT imdb_id, title, vote_average, release_date,
+                    ROW_NUMBER() OVER (PARTITION BY imdb_id ORDER BY title NULLS LAST, overview NULLS LAST,
+                                       vote_average NULLS LAST, release_date NULLS LAST) AS rn
+             FROM movie_metadata WHERE imdb_id IS NOT NULL)
+    SELECT keys.movie_id, meta.title, meta.vote_average, meta.release_date
+    FROM keys LEFT JOIN meta ON meta.imdb_id = keys.ext_key AND meta.rn = 1
+    """
+    want = {r[0]: (r[1], r[2], r[3]) for r in run_sql(small_dir, meta_sql)}
+    assert served
+    for r in served:
+        expected = want.get(r["movie_id"], (None, None, None))
+        assert (r["title"], r["vote_average"], r["release_date"]) == expected
