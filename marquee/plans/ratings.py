@@ -195,3 +195,22 @@ WITH l AS (SELECT string_split(decode(value), '::') AS p FROM topic_records WHER
 SELECT {field_sql(1, 'INTEGER')} AS user_id, {field_sql(2, 'INTEGER')} AS movie_id,
        {field_sql(3, 'FLOAT')} AS rating, {field_sql(4, 'BIGINT')} AS rated_at FROM l
 """
+
+
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue genre: movies, rated rows, mean rating and distinct raters."""
+    return catalog.genre_summary(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+pm AS (SELECT movie_id, COUNT(*) AS n, SUM(CAST(rating AS DOUBLE)) AS s FROM movie_ratings
+       WHERE rating IS NOT NULL GROUP BY movie_id),
+sums AS (SELECT genre, COUNT(DISTINCT g.movie_id) AS n_movies, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS n_ratings,
+                SUM(s) / SUM(n) AS mean_rating
+         FROM g LEFT JOIN pm ON g.movie_id = pm.movie_id GROUP BY genre),
+raters AS (SELECT genre, COUNT(DISTINCT r.user_id) AS n_users FROM movie_ratings r JOIN g ON r.movie_id = g.movie_id
+           GROUP BY genre)
+SELECT sums.genre, n_movies, n_ratings, mean_rating, CAST(COALESCE(n_users, 0) AS BIGINT) AS n_users
+FROM sums LEFT JOIN raters ON sums.genre = raters.genre
+"""

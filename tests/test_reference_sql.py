@@ -42,6 +42,7 @@ CASES = [
     (ratings.metadata_join_mixed_keys, ratings.METADATA_JOIN_MIXED_KEYS_SQL),
     (ratings.enrich_movie_metadata, ratings.ENRICH_MOVIE_METADATA_SQL),
     (ratings.delimited_ratings_load, ratings.DELIMITED_RATINGS_LOAD_SQL),
+    (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),
     (flights.flight_column_projection, flights.FLIGHT_COLUMN_PROJECTION_SQL),
     (flights.flight_derived_columns, flights.FLIGHT_DERIVED_COLUMNS_SQL),
     (flights.flight_counts_by_destination, flights.FLIGHT_COUNTS_BY_DESTINATION_SQL),
