@@ -1,49 +1,43 @@
-"""Exact ranking within groups that stays parallel when one group is huge.
-
-A window partitioned by group sends each group to one task. Ranking here
-cuts any group above a size threshold into score slices at approximate
-percentiles, ranks rows within (group, slice) in parallel, and adds to each
-slice the number of rows in the higher-scoring slices of its group. Rows with
-equal scores always fall in the same slice, so ties are broken exactly by the
-tie column and the ranks equal those of the plain window.
+"""Exact ranking within groups whose cost does not depend on the size of one group.
+
+A window partitioned by group sends each group to one task. Here rows are range-partitioned by group and
+order instead, so a large group spreads over many tasks. Rows are numbered where they lie, and each run of
+a group within a partition adds the rows that its group has in earlier partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import checkpointed
 
 
-def rank_within(df: DataFrame, groups: list[str], score_col: str, tie_col: str,
-                heavy_rows: int = 1_000_000, slices: int = 64,
-                rank_col: str = "rank") -> DataFrame:
-    """Add `rank_col` = 1..n per group by `score_col` descending, ties by `tie_col` ascending.
+def number_within(df: DataFrame, groups: list[str], order: list[Column], number_col: str = "rank") -> DataFrame:
+    """Add `number_col` = 1..n per group in the given order, gapless.
 
-    `score_col` must be numeric; nulls rank last. Groups of more than
-    `heavy_rows` rows are split into `slices` score ranges; only those groups
-    carry cut points (at most rows / heavy_rows of them), so that table is
-    broadcast. The input feeds several branches, so it is materialised once.
-    With no group columns the whole table is one group.
+    With no group columns the whole table is one group. Null is a group of its own. Rows that are equal
+    in `order` are numbered in any order. The range-partitioned rows are written once to the checkpoint
+    folder, so that counting and numbering see the same partitions.
     """
-    data = checkpointed(df.withColumn("_g", F.lit(0)) if not groups else df)
-    keys = list(groups) if groups else ["_g"]
-    sizes = data.groupBy(*keys).agg(F.count("*").alias("_size"))
-    heavy = sizes.where(F.col("_size") > heavy_rows).select(*keys)
-    probs = F.array(*[F.lit(i / slices) for i in range(1, slices)])
-    score = F.col(score_col).cast("double")
-    cuts = (data.join(heavy, keys, "left_semi").groupBy(*keys)
-            .agg(F.percentile_approx(score, probs, 10000).alias("_cuts")))
-    slice_of = (F.when(score.isNull(), F.lit(slices))
-                .when(F.col("_cuts").isNull(), F.lit(0))
-                .otherwise(F.size(F.filter("_cuts", lambda c: c > score))))
-    sliced = (data.join(F.broadcast(cuts), keys, "left")
-              .withColumn("_slice", slice_of.cast("int")).drop("_cuts"))
-    local_w = Window.partitionBy(*keys, "_slice").orderBy(F.col(score_col).desc(), F.col(tie_col).asc())
-    local = sliced.withColumn("_local", F.row_number().over(local_w))
-    counts = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = local.join(offsets.select(*keys, "_slice", "_offset"), keys + ["_slice"])
-    return ranked.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(rank_col))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups]
+    placed = checkpointed(df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
+                          .withColumn("_at", F.monotonically_increasing_id())
+                          .withColumn("_part", F.shiftright("_at", 33)))
+    runs = (placed.groupBy("_part", *keys).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+            .withColumn("_before", F.coalesce(F.sum("_rows").over(
+                Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    runs = runs.select(F.col("_part").alias("_run_part"), "_first", "_before",
+                       *[F.col(g).alias(f"_run_{i}") for i, g in enumerate(groups)])
+    same = F.col("_part") == F.col("_run_part")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_run_{i}"))
+    return placed.join(runs, same).select(
+        *df.columns, (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias(number_col))
+
+
+def rank_within(df: DataFrame, groups: list[str], score_col: str, tie_col: str,
+                rank_col: str = "rank") -> DataFrame:
+    """Add `rank_col` = 1..n per group by `score_col` descending (nulls last), ties by `tie_col` ascending."""
+    return number_within(df, groups, [F.col(score_col).desc_nulls_last(), F.col(tie_col).asc()], rank_col)
