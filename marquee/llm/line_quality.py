@@ -65,7 +65,7 @@ class LineQualityModel:
     def features(self, stats: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One indicator per statistic and bin, of the line itself and of both neighbours in its text."""
         bins = np.stack([(stats[:, i, None] >= cuts).sum(axis=1) for i, cuts in enumerate(self.cuts)], axis=1)
-        own = (bins[:, :, None] == np.arange(BINS)).reshape(len(stats), -1).astype(float)
+        own = (bins[:, :, None] == np.arange(BINS)).reshape(len(stats), bins.shape[1] * BINS).astype(float)
         before, after = np.zeros_like(own), np.zeros_like(own)
         before[1:], after[:-1] = own[:-1], own[1:]
         before[ends[:-1][ends[:-1] < len(own)]] = 0

@@ -39,8 +39,8 @@ def test_held_out_accuracy(spark, medium_dir, query, label, least):
 
 def test_spans_and_odd_rows(spark):
     # The texts, "grumble" as the bad word and all labels are made up for this test.
-    clean = [f"a quiet line {i} about trees" for i in range(40)]
-    model = fit_toxicity(clean + [x + " you grumble now" for x in clean], np.repeat([0.0, 1.0], 40))
+    clean = [f"a quiet line {i} about trees and you now" for i in range(40)]
+    model = fit_toxicity(clean + [x.replace("you", "you grumble") for x in clean], np.repeat([0.0, 1.0], 40))
     text = "Ünder trees, GRUMBLE! and more"
     docs = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, "", 0), (3, "", 0)], "doc_id long, text string, score int")
     rows = sorted(score_toxicity(docs, model).collect(), key=lambda r: r["doc_id"])
