@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from marquee.tables import read_table
 
-TABLE_WORDS = 200_000
+TABLE_WORDS = 400_000
 #: Words that one task counts, or one worker remembers besides the table, before it starts afresh.
 MEMORY_WORDS = 400_000
 #: A space between white space on both sides belongs to neither word; such texts are split by SPLIT.
@@ -51,10 +51,16 @@ class WordIds(dict):
         added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, texts: list[str]) -> None:
+        """Encode all new words of some texts together, which costs less than one by one."""
         if len(self) > self.room:
             self.clear()
             self.update(self.table)
+        new = [w for w in {w for text in texts for w in text.split(" ")} if w not in self]
+        found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
+        self.update(zip(new, (_pack(e.ids) for e in found), strict=True))
+
+    def __missing__(self, word: str) -> bytes:
         packed = self[word] = _pack(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
         return packed
 
@@ -118,11 +124,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, table_words: int = TA
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
-        first, later = WordIds(tokenizer, "", {}), WordIds(tokenizer, " ", shared.value)
+        later = WordIds(tokenizer, " ", shared.value)
         for batch in batches:
+            first = WordIds(tokenizer, "", {})
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                packed = [encode_text(text.as_py() or "", first, later) for text in part["text"]]
+                texts = [text or "" for text in part["text"].to_pylist()]
+                later.learn(texts)
+                packed = [encode_text(text, first, later) for text in texts]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])

@@ -58,22 +58,42 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(solid & ~before)
 
 
-def edit_distance(item: bytes, window: bytes) -> tuple[int, int, int]:
-    """Fewest edits that turn `item` into some part of `window`, and where that part starts and ends."""
-    text = np.frombuffer(window, np.uint8)
-    places = np.arange(len(text) + 1)
-    row, origin = np.zeros(len(text) + 1, np.int64), places.copy()
-    for i, letter in enumerate(item, 1):
-        kept = row[:-1] + (text != letter)
-        gone = row[1:] + 1
-        best = np.concatenate([[i], np.minimum(kept, gone)])
-        came = np.concatenate([[0], np.where(kept <= gone, origin[:-1], origin[1:])])
-        # Insertions along the row: the least of best[j] + (distance from j), and the place it came from.
-        packed = np.minimum.accumulate((best - places) * (1 << 20) + places)
-        source = packed & ((1 << 20) - 1)
-        row, origin = best[source] + places - source, came[source]
-    end = int(row.argmin())
-    return int(row[end]), int(origin[end]), end
+def _least_edits(item: bytes, text: bytes, anchored: bool) -> tuple[int, int]:
+    """Fewest edits between `item` and a part of `text`, and the first end of such a part.
+
+    The part starts anywhere, or with `text` if anchored. The columns of the distance table are kept as
+    bits, one for each letter of the item, that tell where the next entry is larger or smaller by one.
+    """
+    masks: dict[int, int] = {}
+    for i, letter in enumerate(item):
+        masks[letter] = masks.get(letter, 0) | 1 << i
+    full, top = (1 << len(item)) - 1, 1 << len(item) - 1
+    up, down, edits = full, 0, len(item)
+    best, end = edits, 0
+    for place, letter in enumerate(text, 1):
+        equal = masks.get(letter, 0)
+        level = (((equal & up) + up) ^ up) | equal | down
+        rises, falls = down | full & ~(level | up), up & level
+        if rises & top:
+            edits += 1
+        elif falls & top:
+            edits -= 1
+        rises, falls = rises << 1 | anchored, falls << 1
+        up, down = (falls | ~(equal | down | rises)) & full, rises & (equal | down) & full
+        if edits < best:
+            best, end = edits, place
+    return best, end
+
+
+def edit_distance(item: bytes, text: bytes, most: int | None = None) -> tuple[int, int, int]:
+    """Fewest edits that turn `item` into some part of `text`, and where that part starts and ends.
+
+    Beyond `most` edits the place is not worked out.
+    """
+    edits, end = _least_edits(item, text, anchored=False)
+    if most is not None and edits > most:
+        return edits, 0, 0
+    return edits, end - _least_edits(item[::-1], text[:end][::-1], anchored=True)[1], end
 
 
 class Items:
@@ -120,7 +140,7 @@ def find_items(part: pa.RecordBatch, items: Items) -> list[tuple]:
             first = max(int(offsets[row]), begin - 2 * most)
             window = data[first:min(int(offsets[row + 1]), begin + len(wanted) + 2 * most)].tobytes()
             at = window.find(wanted)
-            edits, a, b = (0, at, at + len(wanted)) if at >= 0 else edit_distance(wanted, window)
+            edits, a, b = (0, at, at + len(wanted)) if at >= 0 else edit_distance(wanted, window, most)
             place = (edits, first + a - int(offsets[row]), first + b - int(offsets[row]))
             if edits <= most and place < found.get((row, item), (most + 1,)):
                 found[row, item] = place
