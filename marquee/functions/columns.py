@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # A whole number written in decimal, with an optional sign.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,8 +36,9 @@ def whole_number(text: Column | str, to: str = "bigint") -> Column:
 
 
 def decimal_number(text: Column | str, to: str = "double") -> Column:
-    """Stripped text read as a floating-point number; null when it is not one."""
-    return strip_space(text).try_cast(to)
+    """Stripped text read as a decimal number, such as -1.5 or 2e3; null when it is anything else."""
+    t = strip_space(text)
+    return F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast(to))
 
 
 def external_key(imdb_id: Column | str) -> Column:
@@ -67,7 +69,7 @@ def delimited_field(parts: Column, index: int, to: str) -> Column:
     field = strip_space(F.get(parts, index))
     if to in ("int", "bigint", "smallint", "tinyint"):
         return F.when(field.rlike(WHOLE_NUMBER_PATTERN), field.try_cast(to))
-    return field.try_cast(to)
+    return decimal_number(field, to)
 
 
 def hash_bucket(seed: int | str, *keys: Column | str, buckets: int = 10000) -> Column:

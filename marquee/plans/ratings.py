@@ -210,7 +210,7 @@ sums AS (SELECT genre, COUNT(DISTINCT g.movie_id) AS n_movies, CAST(COALESCE(SUM
                 SUM(s) / SUM(n) AS mean_rating
          FROM g LEFT JOIN pm ON g.movie_id = pm.movie_id GROUP BY genre),
 raters AS (SELECT genre, COUNT(DISTINCT r.user_id) AS n_users FROM movie_ratings r JOIN g ON r.movie_id = g.movie_id
-           GROUP BY genre)
+           WHERE r.rating IS NOT NULL GROUP BY genre)
 SELECT sums.genre, n_movies, n_ratings, mean_rating, CAST(COALESCE(n_users, 0) AS BIGINT) AS n_users
 FROM sums LEFT JOIN raters ON sums.genre = raters.genre
 """

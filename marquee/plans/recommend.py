@@ -344,15 +344,14 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
     relevant = relevant_items(test)
     pop_lists = checkpointed(popularity.popularity_lists(train, test, k))
     model = factorization.fit_als(train, **STUDY_ALS)
-    # Only users with a relevant test movie are evaluated, so only they are scored.
-    als_lists = checkpointed(factorization.top_item_lists(model, k, users=relevant)
-                             .join(relevant, "user_id", "inner"))
+    als_lists = checkpointed(factorization.top_item_lists(model, k))
+    als_judged = als_lists.join(relevant, "user_id", "inner")
     rmse = (factorization.score_pairs(model, test.select("user_id", "movie_id", "rating"))
             .agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")))
 
-    def summary(name: str, lists: DataFrame, err: DataFrame | None) -> DataFrame:
+    def summary(name: str, lists: DataFrame, judged: DataFrame, err: DataFrame | None) -> DataFrame:
         pred, rel = F.col("predictions"), F.col("relevant")
-        quality = lists.agg(F.avg(evaluation.precision_at(pred, rel, k)).alias("precision_at_20"),
+        quality = judged.agg(F.avg(evaluation.precision_at(pred, rel, k)).alias("precision_at_20"),
                             F.avg(evaluation.ndcg_at(pred, rel, k)).alias("ndcg_at_20"))
         cover = popularity.catalogue_coverage(lists, movies).select("coverage")
         rmse_col = (err.select("rmse").scalar() if err is not None
@@ -361,6 +360,6 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
                               cover.scalar().alias("coverage"), rmse_col.alias("rmse"))
 
     result = checkpointed(
-        summary("popularity", pop_lists, None).unionByName(summary("als", als_lists, rmse)))
+        summary("popularity", pop_lists, pop_lists, None).unionByName(summary("als", als_lists, als_judged, rmse)))
     split.unpersist()
     return result

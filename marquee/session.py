@@ -45,8 +45,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster this is `spark.checkpoint.dir`, a folder every executor can
-    reach. Only when the session names none (a local run) is a fresh private
-    folder created and registered.
+    reach; a cluster session that names none is refused, since its executors
+    could not read each other's files. In a local session a fresh private
+    folder is created and registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -40,7 +40,7 @@ def check_subscription(topics: list[str] | str | None, pattern: str | None) -> N
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str] | None = None,
                  pattern: str | None = None, starting_offsets: str = "earliest",
-                 fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka source subscribed to a topic list or a name pattern."""
     check_subscription(topics, pattern)
     reader = (spark.readStream.format("kafka")
@@ -117,7 +117,8 @@ def write_stream_to_topic(stream: DataFrame, checkpoint: str, fmt: str, topic: s
 
     Kafka receives key, value and topic (fixed, or the row's `topic` column);
     the Parquet form appends every column of the stream to a topic folder.
-    Both are exactly-once across restarts through the checkpoint.
+    The checkpoint lets both resume after a restart. The Parquet form then holds each row once; Kafka may
+    receive the rows of an interrupted batch again.
     """
     check_sink(fmt, topic, stream)
     if fmt == "kafka":

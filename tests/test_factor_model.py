@@ -223,3 +223,17 @@ def test_serving_enrichment_matches_sql(spark, small_dir):
     for r in served:
         expected = want.get(r["movie_id"], (None, None, None))
         assert (r["title"], r["vote_average"], r["release_date"]) == expected
+
+
+def test_ties_at_the_cut_go_to_the_lowest_ids(spark):
+    # Made-up ratings: every user gives every movie the same rating, so all scores tie.
+    rows = [(u, m, 3.0) for u in range(1, 7) for m in range(1, 9)]
+    model = factorization.fit_als(spark.createDataFrame(rows, "user_id int, movie_id int, rating float"), rank=1, max_iter=2)
+    assert model.userFactors.rdd.getNumPartitions() >= 10
+    score = {(r["user_id"], r["movie_id"]): r["prediction"] for r in factorization.score_pairs(
+        model, spark.createDataFrame(rows, "user_id int, movie_id int, rating float")).collect()}
+    for got, own, other in ((factorization.top_items_per_user(model, 3), 0, 1), (factorization.top_users_per_item(model, 3), 1, 0)):
+        for row in got.where("rank = 3").collect():
+            pair = (row["user_id"], row["movie_id"])
+            ranked = sorted((-s, p[other]) for p, s in score.items() if p[own] == pair[own])
+            assert ranked[2][1] == pair[other]

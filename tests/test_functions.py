@@ -120,3 +120,11 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     got = {(r["subject"], r["bin"]): r["n_members"] for r in profile.equal_width_histogram(df).collect()}
     # lo = 1, hi = 101, width 1: values 1, 2, 50 fall in bins 1, 2, 50; the maximum in bin 100.
     assert got == {("a", 1): 1, ("a", 2): 1, ("a", 50): 1, ("a", 100): 1, ("b", 1): 2}
+
+
+def test_decimal_text_must_be_a_decimal_number(spark):
+    from marquee.functions import decimal_number
+
+    texts = ["1.5f", "2d", "0x1p3", "NaN", "", " 2.5 ", "-1", ".5", "3.", "1e2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(decimal_number("t")).collect()] == [None] * 5 + [2.5, -1.0, .5, 3.0, 100.0]

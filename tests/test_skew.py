@@ -72,7 +72,7 @@ def test_ranking_splits_heavy_groups_exactly(spark):
     rows += [(u, m, float((u * m) % 11)) for u in range(2, 40) for m in range(5)]
     rows += [(3, 999, None)]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, prediction double").repartition(6)
-    got = ranking.rank_within(df, ["user_id"], "prediction", "movie_id", heavy_rows=50, slices=8) \
+    got = ranking.rank_within(df, ["user_id"], "prediction", "movie_id") \
         .withColumn("rank", F.col("rank").cast("int"))
     w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
     want = df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -89,8 +89,7 @@ def test_global_ranking_splits_one_big_group(spark):
     # Made-up values with many ties; the whole table is one group.
     rows = [(f"p{i:04d}", (i * 7919) % 97) for i in range(700)]
     df = spark.createDataFrame(rows, "id string, population int")
-    got = ranking.rank_within(df.withColumn("neg", -F.col("population").cast("double")), [], "neg", "id",
-                              heavy_rows=100, slices=16)
+    got = ranking.rank_within(df.withColumn("neg", -F.col("population").cast("double")), [], "neg", "id")
     want = sorted(rows, key=lambda t: (t[1], t[0]))
     assert [(r["id"], r["rank"]) for r in got.orderBy("rank").collect()] == \
         [(pid, i) for i, (pid, _) in enumerate(want, 1)]

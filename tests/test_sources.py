@@ -71,5 +71,5 @@ def test_delimited_text_lines(spark, scratch):
 
 def test_range_and_inline_rows(spark):
     assert files.range_rows(spark, 10).count() == 10
-    df = files.inline_rows(spark, [("Hello", None, 1)], "some string, col string, names long")
-    assert df.collect()[0]["col"] is None
+    df = files.inline_rows(spark, [("Oslo", None, 7)], "city string, note string, stars long")
+    assert df.collect()[0]["note"] is None
