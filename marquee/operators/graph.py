@@ -1,18 +1,18 @@
 """Property-graph search over vertex and edge DataFrames.
 
-Breadth-first search runs one join per hop: the current frontier joins the
-adjacency table (kept hash-partitioned by source, so only the frontier moves),
-already-visited vertices are removed with an anti-join, and
-the new frontier is checkpointed to the shared checkpoint folder so lineage
-(and recomputation after a lost executor) stays one hop deep. Only the
-frontier and the per-vertex hop count are kept; whole paths are never carried
-forward. Shortest paths are rebuilt afterwards by walking backwards from the
-reached targets through the recorded BFS layers, so the work is proportional
-to the number of paths returned.
+Searches run one join per hop: the places reached last join the adjacency
+table, which is kept hash-partitioned, so only the frontier moves. The edges of
+a very well-connected place are cut into pieces that lie in different
+partitions. Each new frontier is checkpointed to the shared checkpoint folder,
+so lineage (and recomputation after a lost executor) stays one hop deep. Whole
+paths are never carried forward: they are rebuilt afterwards from the layers of
+a breadth-first search, or from the last stop before each place.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from marquee.functions import decimal_number
 from marquee.operators.ranking import rank_within
 from marquee.session import checkpointed
 
+#: Edges of one place that stay together; places with more have them spread over several partitions.
+PIECE_EDGES = 100_000
+
 
 def two_way_edges(edges: DataFrame) -> DataFrame:
     """Every stored edge and its reverse, with `cost` parsed as a number.
@@ -33,27 +36,56 @@ def two_way_edges(edges: DataFrame) -> DataFrame:
     return typed.unionByName(reverse)
 
 
-def kept_adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The adjacency table hash-partitioned by source and kept for the search.
+def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct (src, dst) pairs of two-way edges whose ends are both vertices.
 
-    A kept table retains its partitioning, so every round's join shuffles only
-    the frontier and reads the adjacency where it lies; a lost block is
-    rebuilt from the edge files. Release it with `unpersist()`.
+    `edge_cost` is the smallest cost of the pair's edges that is a finite number of
+    0 or more, else null.
     """
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adj = adjacency(vertices, edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    adj.count()
-    return adj
-
-
-def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) pairs of two-way edges whose ends are both vertices."""
     ids = vertices.select(F.col("id"))
-    pairs = two_way_edges(edges).select("src", "dst").where(F.col("src") != F.col("dst"))
+    usable = (F.col("cost") >= 0) & (F.col("cost") < F.lit(float("inf")))
+    pairs = two_way_edges(edges).where(F.col("src") != F.col("dst"))
     return (pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-            .distinct())
+            .groupBy("src", "dst").agg(F.min(F.when(usable, F.col("cost"))).alias("edge_cost")))
+
+
+@dataclass(frozen=True)
+class Neighbours:
+    """The adjacency table as searches use it: `edges` (src, piece, dst, edge_cost) and `hubs` (hub, pieces)."""
+
+    edges: DataFrame
+    hubs: DataFrame
+
+    def of(self, rows: DataFrame, place: str) -> DataFrame:
+        """`rows` with `dst` and `edge_cost` of every edge that leaves the place in column `place`."""
+        pieces = F.sequence(F.lit(0), F.coalesce(F.col("pieces"), F.lit(1)) - 1)
+        asked = (rows.join(self.hubs, F.col(place) == F.col("hub"), "left")
+                 .select(*rows.columns, F.explode(pieces).alias("_piece")))
+        return (asked.join(self.edges, (F.col(place) == F.col("src")) & (F.col("_piece") == F.col("piece")))
+                .select(*rows.columns, "dst", "edge_cost"))
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
+def kept_neighbours(vertices: DataFrame, edges: DataFrame, piece_edges: int = PIECE_EDGES) -> Neighbours:
+    """The adjacency table hash-partitioned by source and kept for a search.
+
+    A kept table retains its partitioning, so every round's join shuffles only
+    the frontier and reads the edges where they lie; a lost block is rebuilt
+    from the checkpointed pairs. End the search with `release()`.
+    """
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = checkpointed(adjacency(vertices, edges))
+    hubs = checkpointed(pairs.groupBy(F.col("src").alias("hub"))
+                        .agg(F.ceil(F.count("*") / piece_edges).cast("int").alias("pieces")).where("pieces > 1"))
+    piece = F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int")
+    placed = (pairs.join(hubs, F.col("src") == F.col("hub"), "left")
+              .select("src", piece.alias("piece"), "dst", "edge_cost")
+              .repartition(parts, "src", "piece").persist(StorageLevel.MEMORY_AND_DISK))
+    placed.count()
+    return Neighbours(placed, hubs)
 
 
 def vertices_between(vertices: DataFrame, column: str, low, high) -> DataFrame:
@@ -67,13 +99,19 @@ def vertices_between(vertices: DataFrame, column: str, low, high) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), *vertices.columns)
 
 
-def most_connected(adj: DataFrame) -> Column:
+def most_connected(near: Neighbours) -> Column:
     """Scalar column: the vertex with the most distinct neighbours, ties by id."""
-    degree = adj.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("d"))
+    degree = near.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("d"))
     return degree.orderBy(F.col("d").desc(), F.col("id").asc()).limit(1).select("id").scalar()
 
 
-def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
+def largest(vertices: DataFrame, column: str) -> Column:
+    """Scalar column: the vertex with the largest value in `column`, ties by id."""
+    return (vertices.where(F.col(column).isNotNull()).orderBy(F.col(column).desc(), F.col("id").asc())
+            .limit(1).select("id").scalar())
+
+
+def bfs_layers(sources: DataFrame, near: Neighbours, max_hops: int | None = None,
                stop_at: DataFrame | None = None, compact_every: int = 4) -> DataFrame:
     """Rows (id, hops): fewest hops from any source to every reachable vertex.
 
@@ -86,6 +124,7 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
     def reaches_target(layer: DataFrame) -> bool:
         return stop_at is not None and not layer.join(stop_at, "id", "left_semi").isEmpty()
 
+    parts = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frontier = checkpointed(sources.select("id").distinct())
     visited = frontier.withColumn("hops", F.lit(0))
     if frontier.isEmpty() or reaches_target(frontier):
@@ -93,68 +132,61 @@ def bfs_layers(sources: DataFrame, adj: DataFrame, max_hops: int | None = None,
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
-        reached = (frontier.join(adj, frontier["id"] == adj["src"])
-                   .select(adj["dst"].alias("id")).distinct()
-                   .join(visited.select("id"), "id", "left_anti"))
-        frontier = checkpointed(reached)
+        frontier = checkpointed(near.of(frontier, "id").select(F.col("dst").alias("id")).distinct()
+                                .join(visited.select("id"), "id", "left_anti"))
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier.withColumn("hops", F.lit(hop)))
         if hop % compact_every == 0:
-            visited = checkpointed(visited.coalesce(max(1, adj.rdd.getNumPartitions())))
+            visited = checkpointed(visited.coalesce(parts))
         if reaches_target(frontier):
             break
     return visited
 
 
-def hop_distances(vertices: DataFrame, edges: DataFrame, from_id: str | None = None) -> DataFrame:
+def hop_distances(vertices: DataFrame, edges: DataFrame, from_id: str | None = None,
+                  piece_edges: int = PIECE_EDGES) -> DataFrame:
     """Fewest hops from one start vertex to every vertex it reaches (itself at 0).
 
     Without `from_id` the search starts at the best-connected vertex.
     """
-    adj = kept_adjacency(vertices, edges)
-    start_value = F.lit(from_id) if from_id is not None else most_connected(adj)
+    near = kept_neighbours(vertices, edges, piece_edges)
+    start_value = F.lit(from_id) if from_id is not None else most_connected(near)
     start = vertices.where(F.col("id") == start_value).select("id")
-    layers = checkpointed(bfs_layers(start, adj))
-    adj.unpersist()
+    layers = checkpointed(bfs_layers(start, near))
+    near.release()
     return layers.select("id", F.col("hops").cast("int"))
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source, target,
-                   max_hops: int = 10) -> DataFrame:
+                   max_hops: int = 10, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """All fewest-hop vertex sequences from a source vertex to a target vertex.
 
     `source` and `target` are vertex predicates, or functions that build one
-    from the adjacency table (for a start chosen from the graph itself).
+    from the kept neighbours (for a start chosen from the graph itself).
     Returns (source, target, hops, path). A vertex matching both predicates
     yields one zero-hop path and nothing longer; no target within `max_hops`
     yields no rows. Edge attributes are ignored and parallel edges count once.
     """
-    adj = kept_adjacency(vertices, edges)
-    source = source(adj) if callable(source) else source
-    target = target(adj) if callable(target) else target
+    near = kept_neighbours(vertices, edges, piece_edges)
+    source = source(near) if callable(source) else source
+    target = target(near) if callable(target) else target
     sources = vertices.where(source).select("id")
     targets = checkpointed(vertices.where(target).select("id"))
-    layers = bfs_layers(sources, adj, max_hops=max_hops, stop_at=targets)
+    layers = bfs_layers(sources, near, max_hops=max_hops, stop_at=targets)
     reached = layers.join(targets, "id", "left_semi")
     best = reached.agg(F.min("hops").alias("L"))
     ends = reached.where(F.col("hops") == best.select("L").scalar())
     # Walk back one layer at a time: each partial path grows by a neighbour one hop closer.
     paths = checkpointed(ends.select(F.col("id").alias("head"), F.col("id").alias("target"),
                              F.col("hops").alias("level"), F.array(F.col("id")).alias("path")))
-    depth = layers.agg(F.max("hops")).first()[0] or 0
-    for _ in range(depth):
-        if paths.where(F.col("level") > 0).isEmpty():
-            break
-        prev = layers.select(F.col("id").alias("prev"), F.col("hops").alias("prev_level"))
-        done = paths.where(F.col("level") == 0)
-        grown = (paths.where(F.col("level") > 0)
-                 .join(adj, F.col("head") == adj["dst"])
-                 .join(prev, (F.col("prev") == adj["src"]) & (F.col("prev_level") == F.col("level") - 1))
-                 .select(F.col("prev").alias("head"), "target", F.col("prev_level").alias("level"),
-                         F.concat(F.array(F.col("prev")), F.col("path")).alias("path")))
-        paths = checkpointed(done.unionByName(grown))
-    adj.unpersist()
+    depth = paths.agg(F.max("level")).first()[0] or 0
+    for level in range(depth - 1, -1, -1):
+        closer = layers.where(F.col("hops") == level).select(F.col("id").alias("dst"))
+        paths = checkpointed(near.of(paths.select("head", "target", "path"), "head").join(closer, "dst")
+                             .select(F.col("dst").alias("head"), "target",
+                                     F.concat(F.array("dst"), F.col("path")).alias("path")))
+    near.release()
     return paths.select(F.col("head").alias("source"), "target",
                         (F.size("path") - 1).cast("int").alias("hops"), "path")
 
@@ -168,3 +200,42 @@ def path_vertices(paths: DataFrame, vertices: DataFrame) -> DataFrame:
     steps = paths.select("source", "target", "path", F.posexplode("path").alias("step", "id"))
     return steps.join(vertices, "id", "left").select("source", "target", "path", "step", "id",
                                                       *[c for c in vertices.columns if c != "id"])
+
+
+def cheapest_paths(vertices: DataFrame, edges: DataFrame, start: Column, piece_edges: int = PIECE_EDGES) -> DataFrame:
+    """Rows (id, cost, path): one cheapest route from a start vertex to every vertex it reaches.
+
+    Only edges with a finite cost of 0 or more are used. In each round, the
+    vertices that became cheaper offer their neighbours a new cost; the search
+    ends when no offer is an improvement.
+    """
+    near = kept_neighbours(vertices, edges, piece_edges)
+    frontier = checkpointed(vertices.where(F.col("id") == start)
+                            .select("id", F.lit(0.0).alias("cost"), F.lit(None).cast("string").alias("before")))
+    best = frontier
+    while not frontier.isEmpty():
+        offer = F.struct((F.col("cost") + F.col("edge_cost")).alias("cost"), F.col("id").alias("before"))
+        offers = (near.of(frontier.select("id", "cost"), "id").where("edge_cost is not null")
+                  .groupBy(F.col("dst").alias("id")).agg(F.min(offer).alias("offer")))
+        known = best.select("id", F.col("cost").alias("known"))
+        frontier = checkpointed(offers.join(known, "id", "left").where("known is null or offer.cost < known")
+                                .select("id", "offer.cost", "offer.before"))
+        best = checkpointed(best.join(frontier, "id", "left_anti").unionByName(frontier))
+    near.release()
+    return best.join(_routes(best.select("id", "before")), "id").select("id", "cost", "path")
+
+
+def _routes(stops: DataFrame) -> DataFrame:
+    """Rows (id, path) from each vertex's last stop `before` it; the start has none.
+
+    Each round joins every unfinished piece of a route with the piece that ends
+    where it begins, so the pieces double in length.
+    """
+    pieces = checkpointed(stops.select("id", "before", F.array("id").alias("path")))
+    while not pieces.where("before is not null").isEmpty():
+        ahead = pieces.select(F.col("id").alias("before"), F.col("before").alias("further"), F.col("path").alias("head"))
+        pieces = checkpointed(
+            pieces.where("before is null").unionByName(
+                pieces.where("before is not null").join(ahead, "before")
+                .select("id", F.col("further").alias("before"), F.concat("head", "path").alias("path"))))
+    return pieces.select("id", "path")

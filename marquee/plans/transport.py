@@ -1,12 +1,14 @@
 """Transport-graph jobs: typed two-way graph, population filter and searches.
 
 Searches start by default from the best-connected place (most distinct
-neighbours, ties by name), chosen inside Spark, so the job needs no input
-beyond the two tables.
+neighbours, ties by name) or from the most populous one, chosen inside Spark,
+so the jobs need no input beyond the two tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,36 @@ def transport_route_search(spark: SparkSession, data_dir: str, from_id: str | No
     """All fewest-hop routes from a place to any place with low < population < high."""
     nodes, edges = _graph(spark, data_dir)
 
-    def start(adj: DataFrame) -> Column:
-        return F.lit(from_id) if from_id is not None else graph.most_connected(adj)
+    def start(near: graph.Neighbours) -> Column:
+        return F.lit(from_id) if from_id is not None else graph.most_connected(near)
+
+    return _routes_from(nodes, edges, start, low, high, max_hops)
+
 
-    def source(adj: DataFrame) -> Column:
-        return F.col("id") == start(adj)
+def _routes_from(nodes: DataFrame, edges: DataFrame, start: Callable[[graph.Neighbours], Column],
+                 low: int, high: int, max_hops: int) -> DataFrame:
+    def source(near: graph.Neighbours) -> Column:
+        return F.col("id") == start(near)
 
-    def target(adj: DataFrame) -> Column:
+    def target(near: graph.Neighbours) -> Column:
         return ((F.col("population") > low) & (F.col("population") < high)
-                & F.coalesce(F.col("id") != start(adj), F.lit(True)))
+                & F.coalesce(F.col("id") != start(near), F.lit(True)))
 
     return graph.shortest_paths(nodes, edges, source, target, max_hops)
+
+
+def transport_route_places(spark: SparkSession, data_dir: str, from_id: str | None = None,
+                           low: int = 100000, high: int = 3000000, max_hops: int = 10) -> DataFrame:
+    """The fewest-hop routes from a place, by default the most populous, place by place."""
+    nodes, edges = _graph(spark, data_dir)
+    start = F.lit(from_id) if from_id is not None else graph.largest(nodes, "population")
+    routes = _routes_from(nodes, edges, lambda _: start, low, high, max_hops)
+    return graph.path_vertices(routes, nodes).select(
+        "path", F.col("step").alias("position"), "id", "latitude", "longitude", "population")
+
+
+def transport_cheapest_routes(spark: SparkSession, data_dir: str, from_id: str | None = None) -> DataFrame:
+    """The cheapest route from a place, by default the most populous, to every place it reaches."""
+    nodes, edges = _graph(spark, data_dir)
+    start = F.lit(from_id) if from_id is not None else graph.largest(nodes, "population")
+    return graph.cheapest_paths(nodes, edges, start)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import heapq
 import os
 
 import duckdb
@@ -117,3 +118,55 @@ def test_path_vertices_keep_order_and_attributes(spark):
     for path, rows in by_path.items():
         assert [i for _, i, _ in sorted(rows)] == list(path)
     assert all(p is not None for rows in by_path.values() for _, _, p in rows)
+
+
+def test_routes_through_a_hub_whose_edges_are_split(spark):
+    # Made-up places: half of all edges meet in the hub; A and Z lie on either side of it.
+    names = [f"p{i}" for i in range(60)]
+    nodes = spark.createDataFrame([(n, 1) for n in ["hub", "A", "Z", *names]], "id string, population int")
+    edges = spark.createDataFrame(
+        [("hub", n, "ROAD", "1") for n in ["A", "Z", *names]] + [(a, b, "ROAD", "5") for a, b in zip(names, names[1:])],
+        "src string, dst string, relationship string, cost string")
+    near = graph.kept_neighbours(nodes, edges, piece_edges=8)
+    assert near.edges.where("src = 'hub'").select("piece").distinct().count() == 8
+    near.release()
+    paths = graph.shortest_paths(nodes, edges, F.col("id") == "A", F.col("id") == "Z", piece_edges=8).collect()
+    assert [list(r["path"]) for r in paths] == [["A", "hub", "Z"]]
+    hops = {r["id"]: r["hops"] for r in graph.hop_distances(nodes, edges, "A", piece_edges=8).collect()}
+    assert hops == {"A": 0, "hub": 1, "Z": 2} | {n: 2 for n in names}
+
+
+def test_cheapest_routes_match_dijkstra(spark, small_dir):
+    con = duckdb.connect()
+    table = lambda name: f"read_parquet('{os.path.join(small_dir, name)}.parquet')"
+    nodes = dict(con.execute(f"SELECT id, population FROM {table('transport_nodes')}").fetchall())
+    edges = collections.defaultdict(dict)
+    for s, t, cost in con.execute(f"SELECT src, dst, TRY_CAST(trim(cost) AS DOUBLE) FROM {table('transport_edges')}").fetchall():
+        if s in nodes and t in nodes and s != t and cost is not None and 0 <= cost < float("inf"):
+            for a, b in ((s, t), (t, s)):
+                edges[a][b] = min(cost, edges[a].get(b, cost))
+    start = min(nodes, key=lambda v: (-(nodes[v] or 0), v))
+    want, queue = {}, [(0.0, start)]
+    while queue:
+        cost, place = heapq.heappop(queue)
+        if place not in want:
+            want[place] = cost
+            for other, more in edges[place].items():
+                heapq.heappush(queue, (cost + more, other))
+    rows = transport.transport_cheapest_routes(spark, small_dir).collect()
+    assert len(rows) == len(want) > 1
+    for r in rows:
+        path = r["path"]
+        assert path[0] == start and path[-1] == r["id"] and len(set(path)) == len(path)
+        assert abs(r["cost"] - want[r["id"]]) < 1e-6
+        assert abs(sum(edges[a][b] for a, b in zip(path, path[1:])) - r["cost"]) < 1e-6
+    assert transport.transport_cheapest_routes(spark, small_dir, "nowhere").collect() == []
+
+
+def test_route_places_spell_the_routes(spark, medium_dir):
+    routes = collections.defaultdict(dict)
+    for r in transport.transport_route_places(spark, medium_dir).collect():
+        routes[tuple(r["path"])][r["position"]] = r["id"]
+    assert routes
+    for path, places in routes.items():
+        assert [places[i] for i in range(len(places))] == list(path)
