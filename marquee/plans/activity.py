@@ -8,9 +8,13 @@ output folder continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.session import scratch_path
+from marquee.session import checkpointed, scratch_path
 from marquee.sources.topics import glob_path
 from marquee.streaming import activity, runner
 from marquee.tables import read_table, table_path
@@ -49,7 +53,7 @@ def activity_label_running_count(spark: SparkSession, data_dir: str, out_path: s
     out = out_path or scratch_path(spark, "label-counts")
     runner.run_complete(activity.label_counts(readings_stream(spark, data_dir)), out,
                         checkpoint or out + "-checkpoint")
-    return spark.read.parquet(out)
+    return runner.latest_result(spark, out)
 
 
 ACTIVITY_LABEL_RUNNING_COUNT_SQL = "SELECT gt, COUNT(*) AS n FROM activity GROUP BY gt"
@@ -61,7 +65,7 @@ def activity_cube_stream(spark: SparkSession, data_dir: str, out_path: str | Non
     out = out_path or scratch_path(spark, "cube")
     runner.run_complete(activity.cube_means(readings_stream(spark, data_dir)), out,
                         checkpoint or out + "-checkpoint")
-    return spark.read.parquet(out)
+    return runner.latest_result(spark, out)
 
 
 ACTIVITY_CUBE_STREAM_SQL = """
@@ -73,13 +77,13 @@ FROM activity GROUP BY CUBE (gt, model)
 
 def activity_live_vs_history(spark: SparkSession, data_dir: str, out_path: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
-    """Live cube means joined with historical means per label and model."""
+    """Live cube means joined with historical means per label and model, which are computed once at the start."""
     out = out_path or scratch_path(spark, "live-vs-history")
-    history = activity.history_means(read_table(spark, data_dir, "activity"))
+    history = checkpointed(activity.history_means(read_table(spark, data_dir, "activity")))
     live = activity.cube_means(readings_stream(spark, data_dir))
     runner.run_complete(activity.live_vs_history(live, history), out,
                         checkpoint or out + "-checkpoint")
-    return spark.read.parquet(out)
+    return runner.latest_result(spark, out)
 
 
 ACTIVITY_LIVE_VS_HISTORY_SQL = """
@@ -104,3 +108,21 @@ def ingest_readings(spark: SparkSession, folder: str, table_name: str, out_path:
     runner.run_append(stream, out_path, checkpoint, name=None, available_now=available_now,
                       processing_time=processing_time, timeout=timeout)
     return runner.as_view(spark, out_path, table_name)
+
+
+def poll_label_counts(spark: SparkSession, stream: DataFrame, deliveries: Iterable, name: str = "live_label_counts") -> DataFrame:
+    """Readings per label as seen by SQL polls of a live result: (poll, gt, n).
+
+    Each step of `deliveries` makes more readings available to the running
+    stream; when they are counted, the result `name` is polled.
+    """
+    query = runner.run_to_memory(activity.label_counts(stream), name, available_now=False)
+    polls = []
+    try:
+        for number, _ in enumerate(deliveries, 1):
+            query.processAllAvailable()
+            counts = spark.sql(f"SELECT gt, n FROM {name}")
+            polls.append(checkpointed(counts.select(F.lit(number).alias("poll"), "gt", "n")))
+    finally:
+        query.stop()
+    return reduce(DataFrame.unionByName, polls)

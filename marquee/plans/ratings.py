@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions import release_year, utf8_text
-from marquee.operators import catalog, messages, popularity, ratings
+from marquee.operators import catalog, merging, messages, popularity, ratings, sessions
 from marquee.plans.recommend import STUDY_SEED, STUDY_SHARE, split_sql
+from marquee.session import checkpointed, scratch_path
 from marquee.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_ratings")
@@ -89,12 +94,18 @@ FROM movie_ratings WHERE rating IS NOT NULL GROUP BY user_id
 
 
 def ratings_repartition_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings' working columns, spread by user and kept in memory.
+    """The ratings' working columns, spread over the cluster and kept while several jobs reuse them.
 
-    The returned table is persisted; callers reuse it across jobs and call
-    `unpersist()` when finished.
+    Here the kept table is counted and written to the checkpoint folder, then
+    released; the written copy is returned.
     """
-    return ratings.working_columns(_ratings(spark, data_dir))
+    kept = ratings.working_columns(_ratings(spark, data_dir))
+    try:
+        rows, written = kept.count(), checkpointed(kept)
+        log.info("kept %d ratings", rows)
+        return written
+    finally:
+        kept.unpersist()
 
 
 RATINGS_REPARTITION_CACHE_SQL = "SELECT user_id, movie_id, rating FROM movie_ratings"
@@ -214,3 +225,43 @@ raters AS (SELECT genre, COUNT(DISTINCT r.user_id) AS n_users FROM movie_ratings
 SELECT sums.genre, n_movies, n_ratings, mean_rating, CAST(COALESCE(n_users, 0) AS BIGINT) AS n_users
 FROM sums LEFT JOIN raters ON sums.genre = raters.genre
 """
+
+
+def user_activity_sessions(spark: SparkSession, data_dir: str, max_gap: int = 86400) -> DataFrame:
+    """Each user's rating times split into sessions at pauses of more than `max_gap` seconds."""
+    return sessions.user_sessions(_ratings(spark, data_dir), max_gap)
+
+
+USER_ACTIVITY_SESSIONS_SQL = """
+WITH g AS (SELECT user_id, rated_at, rated_at - LAG(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS gap FROM movie_ratings),
+s AS (SELECT user_id, rated_at, CASE WHEN gap > 86400 THEN gap END AS pause FROM g),
+n AS (SELECT *, CAST(1 + COUNT(pause) OVER (PARTITION BY user_id ORDER BY rated_at) AS INT) AS session FROM s)
+SELECT user_id, session, MIN(rated_at) AS started_at, MAX(rated_at) AS ended_at, COUNT(*) AS n_ratings, MAX(pause) AS gap_before,
+       CASE WHEN COUNT(*) > 1 THEN (MAX(rated_at) - MIN(rated_at)) / (COUNT(*) - 1) END AS mean_gap
+FROM n GROUP BY user_id, session
+"""
+
+
+def current_ratings_merge(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One current rating per user and movie, from the rating history and then the rating topic.
+
+    Writes the table of the history to `out_path`/history, the table with the
+    topic's lines merged into it to `out_path`/current, and what neither could
+    use to `out_path`/quarantine.
+    """
+    out = out_path or scratch_path(spark, "current-ratings")
+    history = merging.typed_candidates(_ratings(spark, data_dir), "movie_ratings")
+    lines = merging.typed_candidates(delimited_ratings_load(spark, data_dir), messages.RATING_LINES)
+    merging.merge_current(history).write.parquet(out + "/history")
+    merging.merge_current(lines, spark.read.parquet(out + "/history")).write.parquet(out + "/current")
+    merging.unusable(history.unionByName(lines)).write.parquet(out + "/quarantine")
+    return spark.read.parquet(out + "/current")
+
+
+CURRENT_RATINGS_MERGE_SQL = f"""
+WITH c AS (SELECT user_id, movie_id, rating, rated_at FROM movie_ratings UNION ALL SELECT * FROM ({DELIMITED_RATINGS_LOAD_SQL})),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS place FROM c
+      WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
+        AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2))
+SELECT user_id, movie_id, rating, rated_at FROM r WHERE place = 1
+"""

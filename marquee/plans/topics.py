@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.functions import utf8_text
 from marquee.operators import messages
 from marquee.plans.ratings import field_sql
 from marquee.session import scratch_path
@@ -54,16 +56,23 @@ SELECT "partition", "offset", {field_sql(1, 'INTEGER')} AS user_id, {field_sql(2
 RELAY_TOPICS = ["user-requests", "rating-lines", "chatter"]
 
 
-def topic_relay(spark: SparkSession, data_dir: str, target: str = "relay-out",
-                pattern: str | None = None, out_path: str | None = None,
+def topic_relay(spark: SparkSession, data_dir: str, target: str | Column = "relay-out",
+                topics: list[str] | None = None, pattern: str | None = None, out_path: str | None = None,
                 checkpoint: str | None = None) -> DataFrame:
-    """Copy records of the source topics to a target topic as text."""
+    """Copy records to a target topic as text.
+
+    The source topics are a list (by default all three) or those whose name
+    matches a pattern. `target` is one topic, or a column of the records that
+    names the topic of each.
+    """
     out = out_path or scratch_path(spark, "relay")
-    records = (sources.replay_stream(spark, _records_path(data_dir), pattern=pattern) if pattern
-               else sources.replay_stream(spark, _records_path(data_dir), topics=RELAY_TOPICS))
-    relayed = streams.relay_rows(records, target)
+    if topics is None and pattern is None:
+        topics = RELAY_TOPICS
+    records = sources.replay_stream(spark, _records_path(data_dir), topics=topics, pattern=pattern)
+    fixed = target if isinstance(target, str) else None
+    relayed = streams.relay_rows(records if fixed else records.withColumn("target", target), fixed)
     query = sources.write_stream_to_topic(relayed, checkpoint or out + "-checkpoint", "parquet",
-                                          target, path=out)
+                                          fixed, path=out)
     query.awaitTermination()
     return spark.read.parquet(out)
 
@@ -75,14 +84,50 @@ FROM topic_records WHERE topic IN ('user-requests', 'rating-lines', 'chatter')
 """
 
 
+WHOLE = r"[ \t\r\n]*[0-9]{1,18}[ \t\r\n]*"
+STARS = r"[ \t\r\n]*[0-9]+(?:\.[0-9]+)?[ \t\r\n]*"
+#: What the text of a valid record looks like, by topic.
+VALID_RECORDS = {
+    messages.USER_REQUESTS: rf"(?s)\A{WHOLE}\z",
+    messages.RATING_LINES: rf"(?s)\A{WHOLE}::{WHOLE}::{STARS}::{WHOLE}(?:::.*)?\z",
+}
+
+
+def topic_record_routing(spark: SparkSession, data_dir: str, valid: dict[str, str] | None = None,
+                         out_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Send each record to the '-valid' or the '-rejected' topic of its own topic.
+
+    `valid` maps each topic to read to the pattern of its valid records.
+    """
+    valid = valid or VALID_RECORDS
+    passes = F.lit(False)
+    for topic, pattern in valid.items():
+        passes = passes | (F.col("topic") == topic) & F.coalesce(utf8_text("value").rlike(pattern), F.lit(False))
+    target = F.concat("topic", F.when(passes, "-valid").otherwise("-rejected"))
+    return topic_relay(spark, data_dir, target, list(valid), out_path=out_path, checkpoint=checkpoint)
+
+
+TOPIC_RECORD_ROUTING_SQL = rf"""
+WITH r AS (SELECT *, decode(value) AS text FROM topic_records WHERE topic IN ('user-requests', 'rating-lines'))
+SELECT decode("key") AS "key", text AS value, topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset,
+       topic || CASE WHEN regexp_matches(text, CASE topic WHEN 'user-requests' THEN '{VALID_RECORDS[messages.USER_REQUESTS]}'
+                                               ELSE '{VALID_RECORDS[messages.RATING_LINES]}' END)
+                     THEN '-valid' ELSE '-rejected' END AS topic
+FROM r
+"""
+
+
 def topic_word_count(spark: SparkSession, data_dir: str, out_path: str | None = None,
                      checkpoint: str | None = None, console_rows: int = 20) -> DataFrame:
-    """Words per one-minute window of the chat topic, printed each batch."""
+    """Words per one-minute window of the chat topic.
+
+    Each batch prints the first `console_rows` of its own counts; the result holds all of them.
+    """
     out = out_path or scratch_path(spark, "word-count")
     records = sources.replay_stream(spark, _records_path(data_dir), topics=[messages.CHATTER])
-    runner.run_complete(streams.word_counts(records), out, checkpoint or out + "-checkpoint",
-                        show=runner.print_batch(console_rows) if console_rows else None)
-    return spark.read.parquet(out)
+    runner.run_partial(records, streams.word_counts, out, checkpoint or out + "-checkpoint",
+                       show=runner.print_batch(console_rows) if console_rows else None)
+    return runner.partial_results(spark, out).groupBy("window_start", "word").agg(F.sum("n").alias("n"))
 
 
 TOPIC_WORD_COUNT_SQL = """

@@ -1,18 +1,21 @@
 """Running streaming queries with checkpoints.
 
 Append-only results go to a Parquet file sink, which together with the
-checkpoint gives exactly-once output across restarts. Aggregates in complete
-mode are rewritten whole at every trigger through `foreachBatch`, keyed by
-batch id so a re-run batch overwrites rather than duplicates. Every query
-gets its own checkpoint folder; the shuffle partition count of a stateful
-query is fixed by its first run, so set it before the first start.
+checkpoint gives exactly-once output across restarts. Aggregates go to a folder
+of their own for every attempt at a micro-batch, and a batch counts from the
+moment its attempt is listed as finished: readers never see half a result, and
+a batch that is run again is not counted twice. Every query gets its own
+checkpoint folder; the shuffle partition count of a stateful query is fixed by
+its first run, so set it before the first start.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -62,31 +65,68 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return _finish(query, available_now and not processing_time, timeout)
 
 
-def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str, name: str | None = None,
-                 available_now: bool = True, processing_time: str | None = None,
-                 timeout: float | None = None,
-                 show: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Keep a streaming aggregate's complete result in a Parquet folder.
+def _store(batch: DataFrame, batch_id: int, out_path: str) -> None:
+    attempt = "a" + uuid.uuid4().hex
+    batch.write.parquet(f"{out_path}/rows/batch={batch_id}/attempt={attempt}")
+    done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+    done.write.mode("append").parquet(f"{out_path}/finished")
 
-    The whole result is rewritten at each trigger, so readers of `out_path`
-    always see the latest totals. `show`, if given, also receives each batch.
-    """
+
+def _storing(out_path: str, summarise: Callable[[DataFrame], DataFrame] | None,
+             show: Callable[[DataFrame, int], None] | None) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
+        result = summarise(batch) if summarise else batch
         if show is None:
-            batch.write.mode("overwrite").parquet(out_path)
+            _store(result, batch_id, out_path)
             return
-        # Two outputs from one batch: keep it so the aggregate is not computed twice.
-        batch.persist()
+        # Two outputs from one batch: keep it so the result is not computed twice.
+        result.persist()
         try:
-            batch.write.mode("overwrite").parquet(out_path)
-            show(batch, batch_id)
+            _store(result, batch_id, out_path)
+            show(result, batch_id)
         finally:
-            batch.unpersist()
+            result.unpersist()
+    return handle
+
+
+def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str, name: str | None = None,
+                 available_now: bool = True, processing_time: str | None = None,
+                 timeout: float | None = None,
+                 show: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Write a streaming aggregate's complete result at each trigger; read it with `latest_result`.
 
-    return run_batches(aggregate, handle, checkpoint, "complete", name, available_now,
+    Suits small results. `show`, if given, also receives each batch.
+    """
+    return run_batches(aggregate, _storing(out_path, None, show), checkpoint, "complete", name, available_now,
                        processing_time, timeout)
 
 
+def run_partial(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+                name: str | None = None, available_now: bool = True, processing_time: str | None = None,
+                timeout: float | None = None,
+                show: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Write a summary of each micro-batch alone; read all of them with `partial_results` and add them up.
+
+    Nothing is kept in state and nothing is written again, however many keys
+    there are and however late a row arrives.
+    """
+    return run_batches(stream, _storing(out_path, summarise, show), checkpoint, "append", name, available_now,
+                       processing_time, timeout)
+
+
+def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete result that `run_complete` has written to `out_path`."""
+    last = spark.read.parquet(out_path + "/finished").orderBy(F.desc("batch"), "attempt").first()
+    return spark.read.parquet(f"{out_path}/rows/batch={last['batch']}/attempt={last['attempt']}")
+
+
+def partial_results(spark: SparkSession, out_path: str) -> DataFrame:
+    """The summaries of all finished micro-batches that `run_partial` has written, each once."""
+    finished = spark.read.parquet(out_path + "/finished").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.parquet(out_path + "/rows")
+    return rows.join(finished, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
 def run_to_memory(stream: DataFrame, name: str, output_mode: str = "complete",
                   checkpoint: str | None = None, available_now: bool = True,
                   processing_time: str | None = None, timeout: float | None = None) -> StreamingQuery:

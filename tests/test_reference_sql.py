@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle_compare import compare, run_sql
 
-from marquee.plans import activity, flights, listings, profiling, ratings, recommend, topics, transport
+from marquee.plans import activity, flights, listings, profiling, ratings, recommend, retail, topics, transport
 
 CASES = [
     (recommend.popular_movies, recommend.POPULAR_MOVIES_SQL),
@@ -43,6 +43,10 @@ CASES = [
     (ratings.enrich_movie_metadata, ratings.ENRICH_MOVIE_METADATA_SQL),
     (ratings.delimited_ratings_load, ratings.DELIMITED_RATINGS_LOAD_SQL),
     (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),
+    (ratings.user_activity_sessions, ratings.USER_ACTIVITY_SESSIONS_SQL),
+    (ratings.current_ratings_merge, ratings.CURRENT_RATINGS_MERGE_SQL),
+    (retail.retail_customer_daily_spend, retail.RETAIL_CUSTOMER_DAILY_SPEND_SQL),
+    (topics.topic_record_routing, topics.TOPIC_RECORD_ROUTING_SQL),
     (flights.flight_column_projection, flights.FLIGHT_COLUMN_PROJECTION_SQL),
     (flights.flight_derived_columns, flights.FLIGHT_DERIVED_COLUMNS_SQL),
     (flights.flight_counts_by_destination, flights.FLIGHT_COUNTS_BY_DESTINATION_SQL),

@@ -9,6 +9,7 @@ from oracle_compare import compare
 from pyspark.sql import functions as F
 
 from marquee.plans import activity as activity_plans
+from marquee.plans import retail
 from marquee.plans import topics as topic_plans
 from marquee.sources import topics as sources
 from marquee.streaming import activity, runner
@@ -26,7 +27,7 @@ def test_label_counts_survive_restart(spark, small_dir, scratch):
         chunks.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(src)
         stream = activity.file_stream(spark, src, schema, "parquet", 1)
         runner.run_complete(activity.label_counts(stream), out, ck)
-        got = spark.read.parquet(out).collect()
+        got = runner.latest_result(spark, out).collect()
         want = activity.label_counts(chunks.where(F.col("_part") <= p).drop("_part")).collect()
         assert compare(got, want) is None
 
@@ -39,7 +40,7 @@ def test_cube_stream_equals_batch_cube(spark, small_dir, scratch):
     stream = activity.file_stream(spark, src, readings.schema, "parquet", 1)
     out = os.path.join(scratch, "out")
     runner.run_complete(activity.cube_means(stream), out, out + "-ck")
-    got = spark.read.parquet(out).collect()
+    got = runner.latest_result(spark, out).collect()
     assert compare(got, activity.cube_means(readings).collect()) is None
     levels = {r["level"] for r in got}
     assert levels == {"gt_model", "gt", "model", "all"}
@@ -136,3 +137,45 @@ def test_interval_trigger_runs_then_stops(spark, small_dir, scratch):
                                            timeout=12)
     assert not spark.streams.active
     assert compare(table.select(*readings.columns).collect(), readings.collect()) is None
+
+
+def test_daily_spend_survives_restart(spark, small_dir, scratch):
+    lines = read_table(spark, small_dir, "retail_lines")
+    folder = os.path.join(scratch, "data")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for p in range(2):
+        part = lines.where(F.pmod(F.hash("invoice_no", "stock_code"), F.lit(2)) == p)
+        part.write.mode("append").parquet(os.path.join(folder, "retail_lines.parquet"))
+        got = retail.retail_customer_daily_spend(spark, folder, out, ck, files_per_trigger=1)
+    assert compare(got.collect(), retail.daily_spend(lines).collect()) is None
+
+
+def test_amounts_that_are_no_number_count_as_lines(spark):
+    rows = spark.sql("""SELECT CAST(1 AS LONG) AS customer_id, TIMESTAMP '2026-01-01 23:59:59+00:00' AS invoice_date, q AS quantity, p AS unit_price
+                        FROM VALUES (2, 3.0D), (-1, 4.0D), (1, double('NaN')), (1, double('inf')), (1, NULL) AS t(q, p)""")
+    got = retail.daily_spend(rows).collect()
+    assert [(str(r["day"]), r["n_lines"], r["spent"], r["returned"]) for r in got] == [("2026-01-01", 5, 6.0, 4.0)]
+
+
+def test_relay_takes_its_target_from_each_record(spark, small_dir):
+    got = topic_plans.topic_relay(spark, small_dir, F.concat("topic", F.lit("-copy")), topics=["chatter"])
+    assert {r[0] for r in got.select("topic").distinct().collect()} == {"chatter-copy"}
+
+
+def test_polls_of_a_live_result_only_grow(spark, small_dir, scratch):
+    readings = read_table(spark, small_dir, "activity")
+    folder = os.path.join(scratch, "parts")
+    readings.limit(0).write.parquet(folder)
+
+    def deliveries():
+        for p in range(3):
+            readings.where(F.pmod("idx", F.lit(3)) == p).write.mode("append").parquet(folder)
+            yield p
+
+    stream = activity.file_stream(spark, folder, readings.schema, "parquet", None)
+    polls = [{}, {}, {}]
+    for r in activity_plans.poll_label_counts(spark, stream, deliveries(), "polled_counts").collect():
+        polls[r["poll"] - 1][r["gt"]] = r["n"]
+    for before, after in zip(polls, polls[1:]):
+        assert all(after[label] >= n for label, n in before.items())
+    assert polls[2] == {r["gt"]: r["n"] for r in activity.label_counts(readings).collect()} != polls[0]
