@@ -296,20 +296,22 @@ def serve_user_recommendations(spark: SparkSession, data_dir: str,
 
     Runs the serving application end to end: reads the requests, splits and
     trains, logs the run, saves the model, then writes the ranked, enriched
-    lists and returns them as written.
+    lists and returns them as written. Each run has a folder of its own below
+    `output_path`; all append to one table of metrics there.
     """
     out = output_path or scratch_path(spark, "serve")
     split, model = _app_run(spark, data_dir, out + "/metrics")
-    model.write().save(out + "/model")
+    run = f"{out}/run-{uuid.uuid4().hex}"
+    model.write().save(run + "/model")
     users = messages.requested_user_ids(read_table(spark, data_dir, "topic_records"))
     ranked = _held_out_ranking(model, split, users)
     enriched = catalog.enrich_ranked(ranked, read_table(spark, data_dir, "links"),
                                      read_table(spark, data_dir, "movie_metadata"))
     result = enriched.select("user_id", "movie_id", "prediction", "rank", "title",
                              F.col("vote_average").cast("double"), "release_date")
-    result.write.parquet(out + "/recommendations")
+    result.write.parquet(run + "/recommendations")
     split.unpersist()
-    return spark.read.parquet(out + "/recommendations")
+    return spark.read.parquet(run + "/recommendations")
 
 
 def _user_lists(scored: DataFrame, depth: int) -> DataFrame:

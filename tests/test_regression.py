@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from oracle_compare import run_sql
 
 from marquee.operators import regression
 from marquee.plans import listings
@@ -58,5 +59,13 @@ def test_study_reports_both_models(spark, medium_dir):
     assert study[("all_features", "n_test")] <= study[("bedrooms", "n_test")]
     assert study[("all_features", "n_train")] <= study[("bedrooms", "n_train")]
     assert study[("bedrooms", "r2")] <= 1.0 and study[("all_features", "r2")] <= 1.0
+    # Both models' errors again, from the rows themselves.
+    want = {(r[0], r[1]): r[2] for r in run_sql(medium_dir, listings.LISTING_PRICE_STUDY_BEDROOMS_SQL)}
+    scored = np.array([(r["price"], r["prediction"]) for r in listings.listing_price_predictions(spark, medium_dir).collect()])
+    squared = np.mean((scored[:, 0] - scored[:, 1]) ** 2)
+    want |= {("all_features", "rmse"): math.sqrt(squared), ("all_features", "r2"): 1 - squared / np.var(scored[:, 0]),
+             ("all_features", "n_test"): len(scored)}
+    for key, value in want.items():
+        assert math.isclose(study[key], value, rel_tol=1e-6), key
     line = listings.display_line(listings.listing_price_study(spark, medium_dir))
     assert line.startswith("price = ") and "* bedrooms +" in line
