@@ -21,7 +21,6 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|blockquote|pre|hr|title)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
 BLANK = re.compile(r"[ \t\r\f\v]+")
-LINES = re.compile(r" ?\n[ \n]*")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -59,8 +58,11 @@ def page_source(message: bytes) -> tuple[dict[str, str], str]:
 
 def visible_text(source: str) -> str:
     """Text that a reader sees: a line per block element, without scripts, styles, comments and markup."""
-    plain = TAG.sub("", BREAK.sub("\n", BLANK.sub(" ", HIDDEN.sub("", source).replace("\n", " "))))
-    return LINES.sub("\n", BLANK.sub(" ", html.unescape(plain))).strip()
+    # Bytes split at ASCII white space only, and much faster than a pattern.
+    flat = b" ".join(HIDDEN.sub("", source).encode("utf-8", "replace").split()).decode()
+    plain = html.unescape(TAG.sub("", BREAK.sub("\n", flat))).encode("utf-8", "replace")
+    lines = (b" ".join(line.split()) for line in plain.split(b"\n"))
+    return b"\n".join(filter(None, lines)).decode()
 
 
 def derived_records(record: bytes) -> list[dict]:
