@@ -7,6 +7,8 @@ a group within a partition adds the rows that its group has in earlier partition
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,16 @@ def number_within(df: DataFrame, groups: list[str], order: list[Column], number_
     placed = checkpointed(df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
                           .withColumn("_at", F.monotonically_increasing_id())
                           .withColumn("_part", F.shiftright("_at", 33)))
-    runs = (placed.groupBy("_part", *keys).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
-            .withColumn("_before", F.coalesce(F.sum("_rows").over(
-                Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    runs = placed.groupBy("_part", *keys).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    if groups:
+        earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        runs = runs.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    else:
+        # One row per partition of a single group: few enough to add up here.
+        found = sorted(map(tuple, runs.collect()))
+        before = accumulate((rows for *_, rows in found), initial=0)
+        runs = df.sparkSession.createDataFrame([(*run, n) for run, n in zip(found, before)],
+                                               "_part long, _first long, _rows long, _before long")
     runs = runs.select(F.col("_part").alias("_run_part"), "_first", "_before",
                        *[F.col(g).alias(f"_run_{i}") for i, g in enumerate(groups)])
     same = F.col("_part") == F.col("_run_part")
