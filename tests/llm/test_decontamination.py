@@ -56,6 +56,30 @@ def test_edited_passages_are_found(spark):
     assert contaminated_spans(docs, benchmark.limit(0)).count() == contaminated_spans(docs.limit(0), benchmark).count() == 0
 
 
+def test_heavily_edited_passages_are_found(spark):
+    rng = random.Random(11)
+    items = [(i, made_up_words(rng, rng.randrange(15, 50))) for i in range(60)]
+    rows = []
+    for i in range(400):
+        passage = list(items[i % 60][1])
+        for at in rng.sample(range(len(passage)), len(passage) * rng.randrange(15, 21) // 100):
+            passage[at] = rng.choice(["", "z", passage[at] + "y"])
+        rows.append((i, made_up_words(rng, 40) + " " + "".join(passage) + " " + made_up_words(rng, 30)))
+    found = contaminated_spans(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len({r["doc_id"] for r in found if r["item_id"] == r["doc_id"] % 60}) >= .95 * 400
+
+
+def test_short_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(i, "".join(rng.choices("abcdefghij ", k=size - 2)) + "kq") for i, size in enumerate([3, 5, 9, 16, 21, 30, 45, 60] * 5)]
+    rows = [(i, made_up_words(rng, 30) + rng.choice([" ", "x"]) + text + rng.choice([" ", "x", ""])) for i, text in items]
+    rows += [(100 + i, made_up_words(rng, 30) + " " + text[:4] + "z" + text[5:]) for i, text in items if len(text) > 4]
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated_spans(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(d, d % 100) for d, _ in rows} <= found
+
+
 def test_every_whole_passage_is_found(spark, medium_dir):
     def fold(text):
         return " ".join((text or "").lower().split())
