@@ -1,9 +1,8 @@
 """Licence notices found through a positional index of their rare words.
 
 The index holds, for each notice, the words of its key phrase that the fewest documents contain, with their
-positions. A document is looked up by the rarest of these words that it has. Places where all rare words of a
-notice stand at the right distance from each other are candidates, and count once the whole key phrase is
-there.
+positions. A document is looked up by all of these words that it has. Places where all rare words of a notice
+stand at the right distance from each other are candidates, and count once the whole key phrase is there.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms"),
 ]
 RARE_WORDS = 2
-LOOKED_UP = 8
 SEPARATOR = "[^0-9a-z\\x{80}-\\x{10FFFF}]+"
 
 
@@ -87,10 +85,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     null text has no words. An existing column `license` is replaced.
     """
     frequency = document_frequencies(docs)
-    rare_first = sorted(frequency, key=lambda w: (frequency[w], w))
     named = {w for phrase in PHRASES.values() for w in phrase.split()}
     worded = _with_words(docs.drop("license")).withColumn(
-        "_lookup", F.slice(F.array_intersect(F.array(*map(F.lit, rare_first)), "_words"), 1, LOOKED_UP))
+        "_lookup", F.array_intersect(F.array(*map(F.lit, sorted(frequency))), "_words"))
     worded = worded.withColumn("_likely", F.arrays_overlap("_words", F.array(*map(F.lit, sorted(named)))) | (F.size("_lookup") > 1))
     bases = F.array(*[F.struct(F.lit(label).alias("label"), _phrase_starts(phrase).alias("starts"))
                       for label, phrase in PHRASES.items()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from marquee.llm.licenses import PHRASES, document_licenses, scan_licenses
+from marquee.llm.licenses import NOTICES, PHRASES, document_licenses, scan_licenses
 
 
 def plain(text):
@@ -27,6 +27,11 @@ def test_base_places(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_all_notices_of_one_document_are_found(spark):
+    docs = spark.createDataFrame([(1, ".\n".join(notice for _, notice, _ in NOTICES))], "doc_id long, text string")
+    assert scan_licenses(docs).first()["license"]["labels"] == ",".join(sorted({label for label, _, _ in NOTICES} | set(PHRASES)))
+
+
 def test_documents(spark, medium_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(medium_dir + "/documents.parquet").collect()}
     assert {r["doc_id"]: tuple(r)[1:6] for r in document_licenses(spark, medium_dir).collect()} == {i: plain(t) for i, t in texts.items()}
