@@ -17,7 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: All that can stand in a page's head besides single tags; the head's own end tag may be left out.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|blockquote|pre|hr|title)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
 BLANK = re.compile(r"[ \t\r\f\v]+")

@@ -31,3 +31,9 @@ def test_records_refer_to_their_source(spark):
 
 def test_unfinished_markup():
     assert visible_text("<p>a<script>b") == "a" and visible_text("a < b <!-- c") == "a < b" and visible_text("") == ""
+
+
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>A</title><style>p{}</style><script>x='<body>'</script>"
+    for gap in ("</head><body>", "<body>", "</head>", ""):
+        assert visible_text(head + gap + "<p>One<p>two") == "One\ntwo"
