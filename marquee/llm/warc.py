@@ -1,8 +1,8 @@
 """Metadata and plain-text records derived from the response records of a web archive.
 
 A response record holds the archive's own headers and the HTTP message of a fetched page. Each gives two new
-records that refer back to it: `metadata` with the title, language and outgoing links of the page, and
-`conversion` with its visible text.
+records that refer back to it: `metadata` with all headers, the title, language and outgoing links of the
+page, and `conversion` with its visible text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,11 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 COPIED = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
+DIGESTS = ("WARC-Payload-Digest", "WARC-Block-Digest")
+#: Headers that a derived record has of its own; those of the source go under names with WARC-Refers-To.
+REPLACED = (*DIGESTS, "Content-Type", "Content-Length")
 
 RECORD = "warc_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block binary"
 
@@ -35,21 +40,74 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header lines by name; values of a repeated name are joined by commas."""
+    found: dict[str, str] = {}
+    for name, _, value in (x.partition(":") for x in lines):
+        name, value = name.strip(), value.strip()
+        found[name] = f"{found[name]}, {value}" if name in found else value
+    return found
+
+
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """Headers and block of one WARC record; a continued header line belongs to the one before."""
     head, _, block = record.partition(b"\r\n\r\n")
     lines = re.sub(rb"\r\n[ \t]+", b" ", head).decode("utf-8", "replace").split("\r\n")[1:]
-    headers = {name.strip(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+    headers = _fields(lines)
     length = headers.get("Content-Length", "")
     return headers, block[:int(length)] if length.isdigit() else block
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts or size else body
+
+
+def _unpacked(body: bytes, coding: str) -> bytes:
+    """The body before it was compressed; of one that was cut off, the part that is there."""
+    if coding in ("br", "zstd"):
+        parts = []
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+                while part := stream.read(1 << 16):
+                    parts.append(part)
+        except OSError:
+            pass
+        return b"".join(parts) or body
+    for window in {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}.get(coding, ()):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        # Without a header, only the end shows that the body was compressed at all.
+        if parts and (window > 0 or stream.eof):
+            return b"".join(parts)
+    return body
+
+
 def page_source(message: bytes) -> tuple[dict[str, str], str]:
-    """HTTP headers, by lower-case name, and decoded body of a response message."""
+    """HTTP headers, by lower-case name, and decoded body of a response message.
+
+    Chunks are joined and compressed bodies unpacked. Archives may store the plain body under the headers of
+    the packed one, so a body that does not fit them is taken as it is.
+    """
     head, gap, body = message.partition(b"\r\n\r\n")
     if not gap or not head.startswith(b"HTTP/"):
         head, body = b"", message
-    headers = {n.strip().lower(): v.strip() for n, _, v in (x.partition(":") for x in head.decode("latin-1").split("\r\n")[1:])}
+    lines = (x.partition(":") for x in head.decode("latin-1").split("\r\n")[1:])
+    headers = _fields([f"{name.lower()}:{value}" for name, _, value in lines])
+    for coding in reversed(",".join(headers.get(x, "") for x in ("content-encoding", "transfer-encoding")).lower().split(",")):
+        body = _joined_chunks(body) if coding.strip() == "chunked" else _unpacked(body, coding.strip())
     named = CHARSET.search(head) or CHARSET.search(body[:1024])
     try:
         return headers, body.decode(named[1].decode() if named else "utf-8", "replace")
@@ -77,6 +135,7 @@ def derived_records(record: bytes) -> list[dict]:
     fields = [("title", BLANK.sub(" ", html.unescape(title[1])).strip() if title else ""),
               ("language", language[1].lower() if language else ""),
               ("content-type", http.get("content-type", "")), ("last-modified", http.get("last-modified", ""))]
+    fields += [(name, value) for name, value in http.items() if name not in ("content-type", "last-modified")]
     fields += [("outlink", html.unescape(a or b or c)) for a, b, c in LINK.findall(source)]
     metadata = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields if value).encode()
     made = []
@@ -84,7 +143,10 @@ def derived_records(record: bytes) -> list[dict]:
                               ("conversion", "text/plain; charset=utf-8", visible_text(source).encode("utf-8", "replace"))):
         own = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source_id} {digest(block)}')}>",
                "WARC-Refers-To": source_id} | {name: headers[name] for name in COPIED if name in headers}
-        own |= {"WARC-Refers-To-Payload-Digest": headers["WARC-Payload-Digest"]} if "WARC-Payload-Digest" in headers else {}
+        replaced = REPLACED if kind == "metadata" else DIGESTS
+        own |= {f"WARC-Refers-To-{name.removeprefix('WARC-')}": headers[name] for name in replaced if name in headers}
+        if kind == "metadata":
+            own |= {name: value for name, value in headers.items() if name not in own and name not in REPLACED}
         own |= {"Content-Type": media, "WARC-Block-Digest": digest(body), "Content-Length": str(len(body))}
         made.append({"warc_type": kind, "record_id": own["WARC-Record-ID"], "refers_to": source_id,
                      "target_uri": headers.get("WARC-Target-URI"), "headers": list(own.items()), "block": body})

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from marquee.llm.warc import build_derivatives, digest, parse_record, serialized, visible_text
+import gzip
+import zlib
+
+import pyarrow as pa
+
+from marquee.llm.warc import build_derivatives, derived_records, digest, page_source, parse_record, serialized, visible_text
 
 PAGE = ('<!DOCTYPE html><html lang="FR"><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no > --><p>One<b> two</b>\n'
         'three<br>4 &lt; 5<script>var t="</p>";</script><a href=\'/x?a=1&amp;b=2\'>link</a></p></body></html>')
@@ -37,3 +42,27 @@ def test_head_without_end_tag():
     head = "<html><head><meta charset=utf-8><title>A</title><style>p{}</style><script>x='<body>'</script>"
     for gap in ("</head><body>", "<body>", "</head>", ""):
         assert visible_text(head + gap + "<p>One<p>two") == "One\ntwo"
+
+
+def test_source_headers_are_kept():
+    message = b"HTTP/1.1 200 OK\r\nServer: a\r\nVary: b\r\nVary: c\r\n\r\n<p>x"
+    source = {"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:3>", "WARC-Block-Digest": digest(message), "WARC-Truncated": "length",
+              "Content-Type": "application/http", "Content-Length": str(len(message))}
+    metadata, conversion = derived_records(serialized(source, message))
+    assert metadata["block"].decode().splitlines() == ["server: a", "vary: b, c"]
+    kept = dict(metadata["headers"])
+    assert kept["WARC-Truncated"] == "length" and kept["WARC-Refers-To-Content-Type"] == "application/http"
+    assert kept["WARC-Type"] == "metadata" and kept["WARC-Block-Digest"] == digest(metadata["block"])
+    assert kept["WARC-Refers-To-Block-Digest"] == dict(conversion["headers"])["WARC-Refers-To-Block-Digest"] == digest(message)
+
+
+def test_packed_bodies():
+    page = "<p>é</p>".encode() * 50
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(page[:90]) + gzip.compress(page[90:]), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush(),
+              "br": pa.compress(page, "brotli", asbytes=True), "zstd": pa.compress(page, "zstd", asbytes=True), "identity": page}
+    for coding, body in packed.items():
+        chunks = b"".join(b"%x;n=1\r\n%s\r\n" % (len(x), x) for x in (body[:7], body[7:])) + b"0\r\n\r\n"
+        head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\n".encode()
+        for message in (head + b"\r\n" + body, head + b"Transfer-Encoding: chunked\r\n\r\n" + chunks, head + b"\r\n" + page):
+            assert page_source(message)[1] == page.decode()
