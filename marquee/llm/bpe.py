@@ -1,34 +1,43 @@
 """Byte-pair encoding of a corpus through a table of its distinct words, and decoding back to text.
 
-Texts are split into words at spaces, where the tokenizer always splits too. The most frequent words of the
-whole corpus are encoded once, by Spark, into a table of bounded size; each text's ids are then joined from
-that table by word position. A word beyond the table is encoded where it first occurs and remembered there.
-Decoding joins each id with its piece of the vocabulary.
+Texts are cut into words where the tokenizer always cuts too. Every slice of texts lists its distinct words once
+and notes the number of the word in each place. The lists meet by word, so each distinct word of the corpus is
+encoded once; its ids go back to the slices that hold it and are joined to the places there. Decoding joins each
+id with its piece of the vocabulary.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from marquee.llm.words import slices, text_bytes
 from marquee.tables import read_table
 
-TABLE_WORDS = 400_000
-#: Words that one task counts, or one worker remembers besides the table, before it starts afresh.
-MEMORY_WORDS = 400_000
-#: A space between white space on both sides belongs to neither word; such texts are split by SPLIT.
-CROWDED = re.compile(r"\s \s")
-SPLIT = re.compile(r"(?<=\S)(?=\s\S)|(?<=\s)(?=\s\S)|(?<=\S)(?=\s\s)")
+#: Bytes of text whose distinct words are listed together.
+SLICE_BYTES = 1 << 24
+#: Bytes of text for each group of words that is encoded together; a group holds a small part of so many bytes.
+GROUP_BYTES = 1 << 26
+#: Words handed to the tokenizer at once.
+WORDS_AT_ONCE = 20_000
+
+#: Bytes that are certainly no white space as the last byte of a character, and as the first.
+_CODES = np.arange(256)
+SOLID_END = (_CODES > 0x20) & (_CODES < 0x7F)
+SOLID_START = SOLID_END | (_CODES > 0xC2) & ~np.isin(_CODES, [0xE1, 0xE2, 0xE3])
 
 
 @lru_cache(maxsize=2)
@@ -37,107 +46,154 @@ def _tokenizer(model: str) -> Tokenizer:
     return Tokenizer.from_str(model)
 
 
-def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, "<i4").tobytes()
-
-
-class WordIds(dict):
-    """Packed ids by word; a missing word is encoded once and remembered."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str, table: dict[str, bytes]):
-        super().__init__(table)
-        self.tokenizer, self.before, self.room = tokenizer, before, len(table) + MEMORY_WORDS
-        self.table = table
-        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.specials = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed: all first bytes, all second bytes and so on."""
+    planes = np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode all new words of some texts together, which costs less than one by one."""
-        if len(self) > self.room:
-            self.clear()
-            self.update(self.table)
-        new = [w for w in {w for text in texts for w in text.split(" ")} if w not in self]
-        found = self.tokenizer.encode_batch_fast([self.before + w for w in new], add_special_tokens=False)
-        self.update(zip(new, (_pack(e.ids) for e in found), strict=True))
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self[word] = _pack(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
-        return packed
+def unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def encode_text(text: str, first: WordIds, later: WordIds) -> bytes:
-    """Packed ids of a text; `later` holds words that follow a space, `first` all others."""
-    if first.specials and first.specials.search(text):
-        return b"".join(encode_text(part, first, later) if i % 2 == 0 else first[part]
-                        for i, part in enumerate(first.specials.split(text)))
-    if CROWDED.search(text):
-        return b"".join(map(first.__getitem__, SPLIT.split(text))) if text else b""
-    head, *words = text.split(" ")
-    return first[head] + b"".join(map(later.__getitem__, words))
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every range, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
-
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                          ["word", "n"])
+def cut_words(texts: pa.Array, added: str = "") -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, each with the space before it, and how many words each text has.
 
+    A space begins a word unless it may stand within white space, which the tokenizer keeps together. Texts that
+    match the pattern `added` (tokens found before words are) stay whole.
+    """
+    data, offsets = text_bytes(texts)
+    around = np.concatenate([[0], data, [0]])
+    after = SOLID_START[around[2:]]
+    after[offsets[1:][offsets[1:] > 0] - 1] = False
+    cut = np.append((data == 0x20) & (SOLID_END[around[:-2]] | after), False)
+    if added:
+        for row in np.flatnonzero(np.asarray(pc.match_substring_regex(texts.fill_null(""), added))).tolist():
+            cut[offsets[row]:offsets[row + 1]] = False
+    cut[offsets] = True
+    starts = np.flatnonzero(cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return words, np.diff(np.searchsorted(starts, offsets))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], added: str, slice_bytes: int) -> Iterator[tuple]:
+    """Each slice of texts with its name, its distinct words, frequent ones first, and the word in each place.
+
+    The name depends on the texts, so that two reads of the same rows can be told from reads of others.
+    """
+    place = TaskContext.get().partitionId()
     for batch in batches:
-        for text in batch["text"]:
-            counts.update((text.as_py() or "").split(" ")[1:])
-            if len(counts) > MEMORY_WORDS:
-                yield counted()
-                counts.clear()
-    yield counted()
-
-
-def word_table(docs: DataFrame, model: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
-    """Packed ids of the `size` most frequent words that follow a space, counted over all texts."""
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in slices(batch, limit=slice_bytes):
+            words, counts = cut_words(texts["text"], added)
+            name = hashlib.blake2b(words.buffers()[2], digest_size=8, key=f"{place} {batch.num_rows}".encode())
+            name.update(counts)
+            place += 1 << 32
+            coded = words.dictionary_encode()
+            order = np.argsort(-np.bincount(coded.indices, minlength=len(coded.dictionary)), kind="stable")
+            number = np.empty(len(order), np.int64)
+            number[order] = np.arange(len(order))
+            yield (int.from_bytes(name.digest(), "little", signed=True), texts, coded.dictionary.take(pa.array(order)),
+                   number[np.asarray(coded.indices)], counts)
+
+
+def _text_rows(added: str, slice_bytes: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, texts, _, places, counts in _slices(batches, added, slice_bytes):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts["doc_id"]),
+                 pa.array([pack(counts)]), pa.array([pack(places)])], ["part", "doc_ids", "counts", "places"])
+    return rows
+
+
+def _word_rows(added: str, slice_bytes: int, groups: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, _, words, _, _ in _slices(batches, added, slice_bytes):
+            if not len(words):
+                continue
+            group = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(groups)).astype(np.int64)
+            members = np.argsort(group, kind="stable")
+            members = np.split(members, np.flatnonzero(np.diff(group[members])) + 1)
+            lists = [words.take(pa.array(some)) for some in members]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(lists)), pa.array([group[some[0]] for some in members]),
+                 pa.array([pack(np.diff(some, prepend=0)) for some in members]),
+                 pa.array([pack(pc.binary_length(some)) for some in lists]),
+                 pa.array([pa.compress(b"".join(some.to_pylist()), "zstd", asbytes=True) for some in lists])],
+                ["part", "word_group", "numbers", "sizes", "letters"])
+    return rows
+
+
+def _encoded_words(model: str):
+    """For one group of words: each distinct one is encoded once, and every list gets the ids of its words."""
+    def encode(lists: pa.Table) -> pa.Table:
         tokenizer = _tokenizer(model)
-        for batch in batches:
-            words = batch["word"].to_pylist()
-            found = tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array([_pack(e.ids) for e in found], pa.binary())],
-                                             ["word", "ids"])
-
-    counts = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    most = counts.orderBy(F.desc("n"), "word").limit(size).select("word")
-    table = most.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(encoded, "word string, ids binary")
-    table = table.toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
-
-
-def encode_documents(docs: DataFrame, tokenizer_file: str, table_words: int = TABLE_WORDS) -> DataFrame:
+        sizes = [unpack(s) for s in lists["sizes"].to_pylist()]
+        ends = np.cumsum(np.concatenate([[0], *sizes]).astype(np.int64))
+        letters = b"".join(pa.decompress(some, int(n.sum()), "zstd", asbytes=True)
+                           for some, n in zip(lists["letters"].to_pylist(), sizes, strict=True))
+        words = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        ids, counts = [], []
+        for start in range(0, len(coded.dictionary), WORDS_AT_ONCE):
+            found = tokenizer.encode_batch_fast(coded.dictionary.slice(start, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+            found = [e.ids for e in found]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for some in found for i in some), np.int64, counts[-1].sum()))
+        ids, counts = np.concatenate(ids), np.concatenate(counts)
+        firsts, rows, at = np.cumsum(counts) - counts, [], 0
+        for some in sizes:
+            own = np.asarray(coded.indices[at:at + len(some)])
+            rows.append((pack(counts[own]), pack(ids[ranges(firsts[own], counts[own])])))
+            at += len(some)
+        return pa.table({"part": lists["part"], "numbers": lists["numbers"], "counts": pa.array([c for c, _ in rows], pa.binary()),
+                         "ids": pa.array([i for _, i in rows], pa.binary())})
+    return encode
+
+
+def _joined(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of one slice's texts, by the places of their words."""
+    numbers, counts, ids = (np.concatenate([np.zeros(0, np.int64), *some]) for some in (
+        (np.cumsum(unpack(n)) for n in words["numbers"].to_pylist()),
+        map(unpack, words["counts"].to_pylist()), map(unpack, words["ids"].to_pylist())))
+    places = np.concatenate([np.zeros(0, np.int64), *map(unpack, texts["places"].to_pylist())])
+    if len(texts) != 1 or len(numbers) != places.max(initial=-1) + 1:
+        raise RuntimeError("the documents came in another order when they were read again; write them to a table first")
+    by_number = np.argsort(numbers)
+    firsts, counts = (np.cumsum(counts) - counts)[by_number], counts[by_number]
+    ends = np.append(0, np.cumsum(counts[places]))[np.cumsum(np.append(0, unpack(texts["counts"][0].as_py())))]
+    ids = ids.astype(np.int32)[ranges(firsts[places], counts[places])]
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(),
+                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))})
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Token ids of each text: (doc_id, ids), as the tokenizer gives them without adding special tokens.
 
     Holds for byte-level vocabularies that split words before a space. Null and empty texts have no ids.
-    Repeated rows are encoded each; other columns are ignored. The broadcast table holds `table_words` words.
+    Repeated rows are encoded each; other columns are ignored. Texts are read three times and must come in the
+    same order each time, as from files; otherwise the job fails. Slices hold about `slice_bytes` of text.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.to_str()
-    shared = docs.sparkSession.sparkContext.broadcast(word_table(docs, model, table_words))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(model)
-        later = WordIds(tokenizer, " ", shared.value)
-        for batch in batches:
-            first = WordIds(tokenizer, "", {})
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [text or "" for text in part["text"].to_pylist()]
-                later.learn(texts)
-                packed = [encode_text(text, first, later) for text in texts]
-                ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+    added = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+    kind, texts = docs.schema["doc_id"].dataType.simpleString(), docs.select("doc_id", "text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(docs.sparkSession.sparkContext.defaultParallelism, size // GROUP_BYTES)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, ids array<int>")
+    words = (texts.mapInArrow(_word_rows(added, slice_bytes, groups),
+                              "part long, word_group long, numbers binary, sizes binary, letters binary")
+             .groupBy("word_group").applyInArrow(_encoded_words(tokenizer.to_str()), "part long, numbers binary, counts binary, ids binary"))
+    places = texts.mapInArrow(_text_rows(added, slice_bytes), f"part long, doc_ids array<{kind}>, counts binary, places binary")
+    return (places.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(_joined, f"doc_id {kind}, ids array<int>"))
 
 
 def vocabulary_pieces(tokenizer: Tokenizer) -> list[bytes]:
@@ -163,10 +219,13 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     kept = encoded.drop("text")
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(shared.value, object)
+        pieces = pa.array(shared.value, pa.large_binary())
+        sizes = np.asarray(pc.binary_length(pieces))
         for batch in batches:
-            texts = [b"".join(pieces[np.asarray(ids.values)]).decode("utf-8", "replace") if ids.is_valid and len(ids) else ""
-                     for ids in batch["ids"]]
+            ids = pc.list_flatten(batch["ids"])
+            letters = pieces.take(ids).buffers()[2] or pa.py_buffer(b"")
+            ends = np.cumsum(np.append(0, sizes[np.asarray(ids)]))[np.cumsum(np.append(0, pc.list_value_length(batch["ids"]).fill_null(0)))]
+            texts = [letters[a:b].to_pybytes().decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return kept.mapInArrow(decoded, T.StructType([*kept.schema, T.StructField("text", T.StringType())]))
