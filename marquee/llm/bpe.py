@@ -28,11 +28,11 @@ from marquee.llm.words import slices, text_bytes
 from marquee.tables import read_table
 
 #: Bytes of text whose distinct words are listed together.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 #: Bytes of text for each group of words that is encoded together; a group holds a small part of so many bytes.
-GROUP_BYTES = 1 << 26
+GROUP_BYTES = 1 << 24
 #: Words handed to the tokenizer at once.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 
 #: Bytes that are certainly no white space as the last byte of a character, and as the first.
 _CODES = np.arange(256)
@@ -221,7 +221,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(shared.value, pa.large_binary())
         sizes = np.asarray(pc.binary_length(pieces))
-        for batch in batches:
+        for batch in (some.slice(start, 1000) for some in batches for start in range(0, some.num_rows, 1000)):
             ids = pc.list_flatten(batch["ids"])
             letters = pieces.take(ids).buffers()[2] or pa.py_buffer(b"")
             ends = np.cumsum(np.append(0, sizes[np.asarray(ids)]))[np.cumsum(np.append(0, pc.list_value_length(batch["ids"]).fill_null(0)))]
