@@ -19,6 +19,7 @@ from marquee.operators import catalog, evaluation, factorization, messages, popu
 from marquee.operators.ratings import (
     TEST, TRAIN, import_personal_ratings, prepare_ratings, relevant_items, side, split_by_hash,
 )
+from marquee.operators.similarity import best_partners, liked_together
 from marquee.session import checkpointed, scratch_path
 from marquee.tables import read_table
 
@@ -365,3 +366,26 @@ def offline_recommender_study(spark: SparkSession, data_dir: str, k: int = 20) -
         summary("popularity", pop_lists, pop_lists, None).unionByName(summary("als", als_lists, als_judged, rmse)))
     split.unpersist()
     return result
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each movie, the k movies whose admirers overlap most with its own, with titles."""
+    likes = _ratings(spark, data_dir).where((F.col("rating") > 2.5) & ~F.isnan("rating")).select("user_id", "movie_id").distinct()
+    titles = read_table(spark, data_dir, "movies").groupBy(F.col("movie_id").alias("other_id")).agg(F.min("title").alias("title"))
+    return (best_partners(liked_together(likes), k).join(titles, "other_id", "left")
+            .select("movie_id", "rank", F.col("other_id").alias("similar_movie_id"), "n_common", "similarity", "title"))
+
+
+SIMILAR_MOVIES_SQL = """
+WITH likes AS (SELECT DISTINCT user_id, movie_id FROM movie_ratings WHERE rating > 2.5 AND NOT isnan(rating)),
+counts AS (SELECT movie_id, COUNT(*) AS n FROM likes GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS other_id, COUNT(*) AS n_common
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+          GROUP BY ALL HAVING COUNT(*) >= 2),
+scored AS (SELECT pairs.*, n_common / (a.n + b.n - n_common) AS similarity
+           FROM pairs JOIN counts a ON a.movie_id = pairs.movie_id JOIN counts b ON b.movie_id = pairs.other_id),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_common DESC, other_id) AS rank FROM scored)
+SELECT movie_id, CAST(rank AS INT) AS rank, other_id AS similar_movie_id, n_common, similarity,
+       (SELECT MIN(title) FROM movies WHERE movies.movie_id = other_id) AS title
+FROM ranked WHERE rank <= 10
+"""

@@ -14,6 +14,7 @@ from marquee.plans import activity, flights, listings, profiling, ratings, recom
 CASES = [
     (recommend.popular_movies, recommend.POPULAR_MOVIES_SQL),
     (recommend.popularity_lists, recommend.POPULARITY_LISTS_SQL),
+    (recommend.similar_movies, recommend.SIMILAR_MOVIES_SQL),
     (recommend.popularity_ranking_metrics, recommend.POPULARITY_RANKING_METRICS_SQL),
     (recommend.popularity_catalog_coverage, recommend.POPULARITY_CATALOG_COVERAGE_SQL),
     (recommend.movie_mean_baseline_errors, recommend.MOVIE_MEAN_BASELINE_ERRORS_SQL),
