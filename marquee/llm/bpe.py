@@ -28,11 +28,11 @@ from marquee.llm.words import slices, text_bytes
 from marquee.tables import read_table
 
 #: Bytes of text whose distinct words are listed together.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 #: Bytes of text for each group of words that is encoded together; a group holds a small part of so many bytes.
 GROUP_BYTES = 1 << 24
 #: Words handed to the tokenizer at once.
-WORDS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 2_000
 
 #: Bytes that are certainly no white space as the last byte of a character, and as the first.
 _CODES = np.arange(256)
