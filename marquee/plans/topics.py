@@ -16,6 +16,7 @@ from marquee.functions import utf8_text
 from marquee.operators import messages
 from marquee.plans.ratings import field_sql
 from marquee.session import scratch_path
+from marquee.sources import topic_log
 from marquee.sources import topics as sources
 from marquee.streaming import runner
 from marquee.streaming import topics as streams
@@ -117,6 +118,39 @@ FROM r
 """
 
 
+def topic_replay(spark: SparkSession, data_dir: str, topics: list[str] | None = None, since: str = "2026-06-04 00:00:00+00:00",
+                 log_path: str | None = None, out_path: str | None = None, checkpoint: str | None = None,
+                 fail_on_data_loss: bool = True) -> DataFrame:
+    """Deliver records again from a point in time on, into a target log of their own, each exactly once.
+
+    Each partition starts at its first record of `since` or later and then keeps its order, whatever the
+    timestamps of later records. The source is the log at `log_path`; without one, the stored records are
+    first put into a new log. Starting again with the same `out_path` and `checkpoint` delivers what is new.
+    """
+    topics = topics or [messages.USER_REQUESTS, messages.RATING_LINES]
+    if log_path is None:
+        log_path = scratch_path(spark, "source-log")
+        topic_log.append_records(read_table(spark, data_dir, "topic_records").where(F.col("topic").isin(topics)), log_path)
+    starting = topic_log.offsets_since(topic_log.read_log(spark, log_path).where(F.col("topic").isin(topics)), since)
+    records = topic_log.stream_log(spark, log_path, topics, starting, fail_on_data_loss)
+    replayed = records.select("topic", "partition", F.col("offset").alias("source_offset"), utf8_text("key").alias("key"),
+                              utf8_text("value").alias("value"), "timestamp")
+    out = out_path or scratch_path(spark, "target-log")
+    topic_log.write_log(replayed, out, checkpoint or out + "-checkpoint").awaitTermination()
+    target = topic_log.read_log(spark, out, replayed.schema.add("offset", "long"))
+    return target.select("topic", "partition", F.col("offset").alias("target_offset"), "source_offset", "key", "value", "timestamp")
+
+
+TOPIC_REPLAY_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE topic IN ('user-requests', 'rating-lines')),
+s AS (SELECT topic, "partition", MIN("offset") AS start FROM r
+      WHERE CAST("timestamp" AS TIMESTAMP) >= TIMESTAMP '2026-06-04 00:00:00' GROUP BY ALL)
+SELECT topic, "partition", ROW_NUMBER() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS target_offset,
+       "offset" AS source_offset, decode("key") AS "key", decode(value) AS value, CAST("timestamp" AS TIMESTAMP) AS "timestamp"
+FROM r JOIN s USING (topic, "partition") WHERE "offset" >= start
+"""
+
+
 def topic_word_count(spark: SparkSession, data_dir: str, out_path: str | None = None,
                      checkpoint: str | None = None, console_rows: int = 20) -> DataFrame:
     """Words per one-minute window of the chat topic.

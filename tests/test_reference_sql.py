@@ -69,6 +69,7 @@ CASES = [
     (topics.topic_decode, topics.TOPIC_DECODE_SQL),
     (topics.rating_lines_topic_ingest, topics.RATING_LINES_TOPIC_INGEST_SQL),
     (topics.topic_relay, topics.TOPIC_RELAY_SQL),
+    (topics.topic_replay, topics.TOPIC_REPLAY_SQL),
     (topics.topic_word_count, topics.TOPIC_WORD_COUNT_SQL),
     (topics.topic_backlog_drain, topics.TOPIC_BACKLOG_DRAIN_SQL),
     (topics.publish_user_requests, topics.PUBLISH_USER_REQUESTS_SQL),
