@@ -23,15 +23,18 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|blockquote|pre|hr|title)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
 BLANK = re.compile(r"[ \t\r\f\v]+")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Opening tags up to their end or that of the page, so that broken markup is passed over once.
+OPENING = {name: re.compile(rf"<{name}\b[^>]*", re.I) for name in ("title", "html", "a")}
+TITLE_END = re.compile(r"</title\s*>", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+ATTRIBUTE = {name: re.compile(rf"\b{name}\s*=\s*", re.I) for name in ("lang", "href")}
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 COPIED = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
 DIGESTS = ("WARC-Payload-Digest", "WARC-Block-Digest")
 #: Headers that a derived record has of its own; those of the source go under names with WARC-Refers-To.
-REPLACED = (*DIGESTS, "Content-Type", "Content-Length")
+REPLACED = (*DIGESTS, "Content-Type", "Content-Length", "WARC-Truncated", "WARC-Identified-Payload-Type",
+            "WARC-Segment-Number", "WARC-Segment-Origin-ID", "WARC-Segment-Total-Length")
 
 RECORD = "warc_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block binary"
 
@@ -115,11 +118,26 @@ def page_source(message: bytes) -> tuple[dict[str, str], str]:
         return headers, body.decode("utf-8", "replace")
 
 
+def attributes(source: str, tag: str, name: str) -> Iterator[str]:
+    """Values of an attribute in all tags of a kind that have it."""
+    for opening in OPENING[tag].finditer(source):
+        if (found := ATTRIBUTE[name].search(source, *opening.span())) and (value := VALUE.match(source, found.end())):
+            yield html.unescape(value[value.lastindex])
+
+
+def page_title(source: str) -> str:
+    opening = OPENING["title"].search(source)
+    end = opening and TITLE_END.search(source, opening.end())
+    return BLANK.sub(" ", html.unescape(source[opening.end() + 1:end.start()])).strip() if end else ""
+
+
 def visible_text(source: str) -> str:
     """Text that a reader sees: a line per block element, without scripts, styles, comments and markup."""
     # Bytes split at ASCII white space only, and much faster than a pattern.
     flat = b" ".join(HIDDEN.sub("", source).encode("utf-8", "replace").split()).decode()
-    plain = html.unescape(TAG.sub("", BREAK.sub("\n", flat))).encode("utf-8", "replace")
+    # Behind the last ">" no tag ends, so nothing there needs a search for one.
+    marked = flat.rfind(">") + 1
+    plain = html.unescape(TAG.sub("", BREAK.sub("\n", flat[:marked])) + flat[marked:]).encode("utf-8", "replace")
     lines = (b" ".join(line.split()) for line in plain.split(b"\n"))
     return b"\n".join(filter(None, lines)).decode()
 
@@ -131,12 +149,10 @@ def derived_records(record: bytes) -> list[dict]:
         return []
     source_id = headers.get("WARC-Record-ID", "")
     http, source = page_source(block)
-    title, language = TITLE.search(source), LANGUAGE.search(source)
-    fields = [("title", BLANK.sub(" ", html.unescape(title[1])).strip() if title else ""),
-              ("language", language[1].lower() if language else ""),
+    fields = [("title", page_title(source)), ("language", next(attributes(source, "html", "lang"), "").lower()),
               ("content-type", http.get("content-type", "")), ("last-modified", http.get("last-modified", ""))]
     fields += [(name, value) for name, value in http.items() if name not in ("content-type", "last-modified")]
-    fields += [("outlink", html.unescape(a or b or c)) for a, b, c in LINK.findall(source)]
+    fields += [("outlink", link) for link in attributes(source, "a", "href")]
     metadata = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields if value).encode()
     made = []
     for kind, media, body in (("metadata", "application/warc-fields", metadata),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import gzip
+import time
 import zlib
 
 import pyarrow as pa
 
-from marquee.llm.warc import build_derivatives, derived_records, digest, page_source, parse_record, serialized, visible_text
+from marquee.llm.warc import attributes, build_derivatives, derived_records, digest, page_source, parse_record, serialized, visible_text
 
 PAGE = ('<!DOCTYPE html><html lang="FR"><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no > --><p>One<b> two</b>\n'
         'three<br>4 &lt; 5<script>var t="</p>";</script><a href=\'/x?a=1&amp;b=2\'>link</a></p></body></html>')
@@ -38,6 +39,19 @@ def test_unfinished_markup():
     assert visible_text("<p>a<script>b") == "a" and visible_text("a < b <!-- c") == "a < b" and visible_text("") == ""
 
 
+def test_long_broken_markup_is_read_once():
+    started = time.monotonic()
+    for part in ("<a ", "<p ", "<title>", "<title ", "<html ", "<a href='", "<script", "<!-", "</p "):
+        for end in ("", ">"):
+            derived_records(response((part * (1_000_000 // len(part)) + end).encode()))
+    assert time.monotonic() - started < 60
+
+
+def test_links_of_odd_tags():
+    page = "<a name=x><a HREF = \"/1>2\">a</a><A class=y href='/3'><a href=/4>b</a><abbr href=/5><a href=/6"
+    assert list(attributes(page, "a", "href")) == ["/1>2", "/3", "/4", "/6"]
+
+
 def test_head_without_end_tag():
     head = "<html><head><meta charset=utf-8><title>A</title><style>p{}</style><script>x='<body>'</script>"
     for gap in ("</head><body>", "<body>", "</head>", ""):
@@ -51,7 +65,8 @@ def test_source_headers_are_kept():
     metadata, conversion = derived_records(serialized(source, message))
     assert metadata["block"].decode().splitlines() == ["server: a", "vary: b, c"]
     kept = dict(metadata["headers"])
-    assert kept["WARC-Truncated"] == "length" and kept["WARC-Refers-To-Content-Type"] == "application/http"
+    assert "WARC-Truncated" not in kept and kept["WARC-Refers-To-Truncated"] == "length"
+    assert kept["WARC-Refers-To-Content-Type"] == "application/http"
     assert kept["WARC-Type"] == "metadata" and kept["WARC-Block-Digest"] == digest(metadata["block"])
     assert kept["WARC-Refers-To-Block-Digest"] == dict(conversion["headers"])["WARC-Refers-To-Block-Digest"] == digest(message)
 
