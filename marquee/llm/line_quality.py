@@ -46,11 +46,15 @@ def line_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         total = np.concatenate([[0], np.cumsum(member[data])])
         counts.append(total[ends[tails]] - total[starts[heads]])
     owner = np.searchsorted(firsts, np.arange(len(starts)), side="right").astype(np.uint64)
-    trios = hashes.copy()
-    trios[:-2] = mix(hashes[:-2] + mix(hashes[1:-1] + mix(hashes[2:] + owner[2:])))
+    # Three words in a row, all of one text; a text's last two words begin none.
+    whole = np.flatnonzero(owner[:-2] == owner[2:])
+    trios = mix(hashes[whole] + mix(hashes[whole + 1] + mix(hashes[whole + 2] + owner[whole])))
     _, where, copies = np.unique(trios, return_inverse=True, return_counts=True)
-    repeated = np.add.reduceat((copies[where] > 1).astype(float), heads)
-    distinct = np.add.reduceat(np.concatenate([[1.0], hashes[1:] != hashes[:-1]]), heads)
+    again = np.zeros(len(starts))
+    again[whole] = copies[where] > 1
+    repeated = np.add.reduceat(again, heads)
+    changed = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    distinct = np.add.reduceat(np.concatenate([[1.0], changed]), heads)
     stats = np.stack([np.log1p(words), spans / words, repeated / words, distinct / words,
                       counts[0] / words, counts[1] / words, counts[2] / words, counts[3] / words, counts[4] / spans], axis=1)
     return stats, spans.astype(float), np.searchsorted(heads, firsts)

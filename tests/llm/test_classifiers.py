@@ -58,3 +58,16 @@ def test_quality_of_odd_rows(spark):
     scores = {r["doc_id"]: r["score"] for r in score_quality(docs, model).collect()}
     assert scores[1] > .5 > max(scores[i] for i in (2, 3, 4, 5))
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_quality_depends_on_the_text_alone(spark):
+    import pyarrow as pa
+
+    texts = ["a b c d e foo foo", "foo bar foo bar foo bar", "one", "", "foo foo\nfoo foo", "b c d e\n### b c d", "e foo foo a b c"] * 3
+    model = fit_line_quality(pa.array(texts), np.arange(len(texts)) % 2.0)
+    alone = [model.goodness(pa.array([t]))[0] for t in texts]
+    order = np.random.default_rng(1).permutation(len(texts))
+    np.testing.assert_allclose(model.goodness(pa.array([texts[i] for i in order])), np.array(alone)[order], atol=1e-12)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in score_quality(docs.repartition(n), model).collect()} for n in (1, 7))
+    assert one == pytest.approx(many, abs=1e-12)
