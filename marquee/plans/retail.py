@@ -74,6 +74,11 @@ def daily_spend(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(-amount, zero)), zero).alias("returned"))
 
 
+def added_daily_spend(totals: DataFrame) -> DataFrame:
+    """Daily totals of several batches added up."""
+    return totals.groupBy("customer_id", "day").agg(*[F.sum(c).alias(c) for c in ("n_lines", "spent", "returned")])
+
+
 def retail_customer_daily_spend(spark: SparkSession, data_dir: str, out_path: str | None = None,
                                 checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """What each customer spent and returned per day, from a stream of retail lines.
@@ -84,9 +89,8 @@ def retail_customer_daily_spend(spark: SparkSession, data_dir: str, out_path: st
     out = out_path or scratch_path(spark, "daily-spend")
     schema = read_table(spark, data_dir, "retail_lines").schema
     stream = file_stream(spark, glob_path(table_path(data_dir, "retail_lines")), schema, "parquet", files_per_trigger)
-    runner.run_partial(stream, daily_spend, out, checkpoint or out + "-checkpoint")
-    return runner.partial_results(spark, out).groupBy("customer_id", "day").agg(
-        *[F.sum(c).alias(c) for c in ("n_lines", "spent", "returned")])
+    runner.run_partial(stream, daily_spend, out, checkpoint or out + "-checkpoint", added_daily_spend)
+    return added_daily_spend(runner.partial_results(spark, out))
 
 
 RETAIL_CUSTOMER_DAILY_SPEND_SQL = """

@@ -159,9 +159,9 @@ def topic_word_count(spark: SparkSession, data_dir: str, out_path: str | None =
     """
     out = out_path or scratch_path(spark, "word-count")
     records = sources.replay_stream(spark, _records_path(data_dir), topics=[messages.CHATTER])
-    runner.run_partial(records, streams.word_counts, out, checkpoint or out + "-checkpoint",
+    runner.run_partial(records, streams.word_counts, out, checkpoint or out + "-checkpoint", streams.added_word_counts,
                        show=runner.print_batch(console_rows) if console_rows else None)
-    return runner.partial_results(spark, out).groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+    return streams.added_word_counts(runner.partial_results(spark, out))
 
 
 TOPIC_WORD_COUNT_SQL = """

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+#: Summaries of so many batches are merged into one, and so many of these again.
+FAN_IN = 10
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if processing_time:
@@ -65,27 +68,84 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return _finish(query, available_now and not processing_time, timeout)
 
 
-def _store(batch: DataFrame, batch_id: int, out_path: str) -> None:
-    attempt = "a" + uuid.uuid4().hex
-    batch.write.parquet(f"{out_path}/rows/batch={batch_id}/attempt={attempt}")
-    done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
-    done.write.mode("append").parquet(f"{out_path}/finished")
+def _store(rows: DataFrame, out_path: str, batch_id: int, level: int = 0) -> str:
+    place = f"merges={level}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+    rows.write.parquet(f"{out_path}/rows/{place}")
+    rows.sparkSession.range(1).coalesce(1).write.parquet(f"{out_path}/finished/{place}")
+    return place
+
+
+def _finished(spark: SparkSession, out_path: str, level: int | None = None, after: int = -1, fan_in: int = FAN_IN) -> list[str]:
+    """Folders that hold all finished batches behind `after`, each batch once, in merges up to `level`."""
+    schema = "id long, merges int, batch long, attempt string"
+    listed = spark.read.schema(schema).parquet(out_path + "/finished").where(F.col("batch") > after)
+    if level is not None:
+        listed = listed.where(F.col("merges") <= level)
+    # A few rows per level; widest merges first, so that what they contain is passed over.
+    rows = listed.groupBy("merges", "batch").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("merges"), F.desc("batch")).collect()
+    taken: list[tuple[int, int]] = []
+    places = []
+    for r in rows:
+        if not any(first < r["batch"] <= last for first, last in taken):
+            if r["merges"]:
+                taken.append((r["batch"] - fan_in ** r["merges"], r["batch"]))
+            places.append(f"merges={r['merges']}/batch={r['batch']}/attempt={r['attempt']}")
+    return places
+
+
+def _read(spark: SparkSession, out_path: str, places: list[str]) -> DataFrame:
+    return spark.read.parquet(*(f"{out_path}/rows/{place}" for place in places))
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _merging(out_path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = FAN_IN) -> Callable[[SparkSession, int, str], None]:
+    """Merge the summaries of finished batches whenever a multiple of `fan_in` is complete."""
+    made: set[str] = set()
+    replaced: set[str] = set()
+
+    def merge(spark: SparkSession, batch_id: int, place: str) -> None:
+        made.add(place)
+        if (batch_id + 1) % fan_in:
+            return
+        # The batch that merged these is over and never runs again, and readers have had time to finish.
+        for old in replaced:
+            _delete(spark, f"{out_path}/finished/{old}")
+            _delete(spark, f"{out_path}/rows/{old}")
+        replaced.clear()
+        level = 0
+        while (batch_id + 1) % fan_in ** (level + 1) == 0:
+            parts = _finished(spark, out_path, level, batch_id - fan_in ** (level + 1), fan_in)
+            made.add(_store(combine(_read(spark, out_path, parts)), out_path, batch_id, level + 1))
+            replaced.update(made.intersection(parts))
+            made.difference_update(parts)
+            level += 1
+
+    return merge
 
 
 def _storing(out_path: str, summarise: Callable[[DataFrame], DataFrame] | None,
-             show: Callable[[DataFrame, int], None] | None) -> Callable[[DataFrame, int], None]:
+             show: Callable[[DataFrame, int], None] | None,
+             combine: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    merge = _merging(out_path, combine) if combine else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = summarise(batch) if summarise else batch
         if show is None:
-            _store(result, batch_id, out_path)
-            return
-        # Two outputs from one batch: keep it so the result is not computed twice.
-        result.persist()
-        try:
-            _store(result, batch_id, out_path)
-            show(result, batch_id)
-        finally:
-            result.unpersist()
+            place = _store(result, out_path, batch_id)
+        else:
+            # Two outputs from one batch: keep it so the result is not computed twice.
+            result.persist()
+            try:
+                place = _store(result, out_path, batch_id)
+                show(result, batch_id)
+            finally:
+                result.unpersist()
+        if merge:
+            merge(batch.sparkSession, batch_id, place)
     return handle
 
 
@@ -102,29 +162,27 @@ def run_complete(aggregate: DataFrame, out_path: str, checkpoint: str, name: str
 
 
 def run_partial(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
-                name: str | None = None, available_now: bool = True, processing_time: str | None = None,
+                combine: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None, available_now: bool = True, processing_time: str | None = None,
                 timeout: float | None = None,
                 show: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Write a summary of each micro-batch alone; read all of them with `partial_results` and add them up.
 
-    Nothing is kept in state and nothing is written again, however many keys
-    there are and however late a row arrives.
+    Nothing is kept in state, however many keys there are and however late a row arrives. With `combine`,
+    which adds up summaries, ten finished batches become one, and ten of these again, so that few folders
+    remain. Merged folders are deleted one merge later; those of an earlier run stay, but are not read.
     """
-    return run_batches(stream, _storing(out_path, summarise, show), checkpoint, "append", name, available_now,
+    return run_batches(stream, _storing(out_path, summarise, show, combine), checkpoint, "append", name, available_now,
                        processing_time, timeout)
 
 
 def latest_result(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest complete result that `run_complete` has written to `out_path`."""
-    last = spark.read.parquet(out_path + "/finished").orderBy(F.desc("batch"), "attempt").first()
-    return spark.read.parquet(f"{out_path}/rows/batch={last['batch']}/attempt={last['attempt']}")
+    return _read(spark, out_path, _finished(spark, out_path)[:1])
 
 
-def partial_results(spark: SparkSession, out_path: str) -> DataFrame:
-    """The summaries of all finished micro-batches that `run_partial` has written, each once."""
-    finished = spark.read.parquet(out_path + "/finished").groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    rows = spark.read.parquet(out_path + "/rows")
-    return rows.join(finished, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+def partial_results(spark: SparkSession, out_path: str, fan_in: int = FAN_IN) -> DataFrame:
+    """The summaries of all finished micro-batches that `run_partial` has written, merged or not, each once."""
+    return _read(spark, out_path, _finished(spark, out_path, fan_in=fan_in))
 
 
 def run_to_memory(stream: DataFrame, name: str, output_mode: str = "complete",

@@ -45,6 +45,11 @@ def word_counts(records: DataFrame, window: str = "1 minute",
     return counts.select(F.col("w.start").alias("window_start"), "word", "n")
 
 
+def added_word_counts(counts: DataFrame) -> DataFrame:
+    """Word counts of several batches added up."""
+    return counts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+
+
 def drained_rows(records: DataFrame) -> DataFrame:
     """Record listing: partition, offset, key and value as text, timestamp."""
     return records.select("partition", "offset", utf8_text("key").alias("key"),

@@ -179,3 +179,30 @@ def test_polls_of_a_live_result_only_grow(spark, small_dir, scratch):
     for before, after in zip(polls, polls[1:]):
         assert all(after[label] >= n for label, n in before.items())
     assert polls[2] == {r["gt"]: r["n"] for r in activity.label_counts(readings).collect()} != polls[0]
+
+
+def test_many_batches_leave_few_folders(spark, scratch):
+    def added(df):
+        return df.groupBy("word").agg(F.sum("n").alias("n"))
+
+    def run(merge, batch_id):
+        words = spark.range(batch_id + 1).select((F.col("id") % 3).cast("string").alias("word"), F.lit(1).cast("long").alias("n"))
+        merge(spark, batch_id, runner._store(added(words), scratch, batch_id))
+
+    def total():
+        return sum(r["n"] for r in runner.partial_results(spark, scratch, 3).collect())
+
+    merge = runner._merging(scratch, added, 3)
+    for b in range(30):
+        run(merge, b)
+        if b in (7, 8, 9, 26, 29):
+            assert total() == (b + 1) * (b + 2) / 2
+    # The merges up to batches 26 and 29, and the three batches that the last one replaced.
+    folders = [x for _, names, _ in os.walk(os.path.join(scratch, "rows")) for x in names if x.startswith("attempt=")]
+    assert len(folders) == 5 and len(runner._finished(spark, scratch, fan_in=3)) == 2
+
+    # A merging batch whose end was not recorded runs again after a restart.
+    merge = runner._merging(scratch, added, 3)
+    for b in (29, 30):
+        run(merge, b)
+    assert total() == 31 * 32 / 2
