@@ -10,9 +10,15 @@ STARS = [half / 2 for half in range(1, 11)]
 
 
 def typed_candidates(ratings: DataFrame, source: str) -> DataFrame:
-    """Ratings with their `source` and, where one cannot be used, the `reason`."""
+    """Ratings with their `source`, their original form and, where one cannot be used, the `reason`.
+
+    `raw` is the text in the column `line`, if there is one, and otherwise the row as JSON, so that what
+    could not be read can be repaired.
+    """
+    raw = F.col("line") if "line" in ratings.columns else F.to_json(F.struct(*ratings.columns))
     typed = ratings.select(F.col("user_id").cast("long"), F.col("movie_id").cast("long"),
-                           F.col("rating").cast("float"), F.col("rated_at").cast("long"), F.lit(source).alias("source"))
+                           F.col("rating").cast("float"), F.col("rated_at").cast("long"), F.lit(source).alias("source"),
+                           raw.alias("raw"))
     missing = [F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in ("user_id", "movie_id", "rating", "rated_at")]
     off_scale = F.when(~F.col("rating").isin(STARS), F.lit("rating off the scale"))
     return typed.withColumn("reason", F.coalesce(*missing, off_scale))

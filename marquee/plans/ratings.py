@@ -187,10 +187,14 @@ LEFT JOIN meta ON meta.imdb_id = keys.ext_key AND meta.rn = 1
 """
 
 
+def _rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = messages.topic_rows(read_table(spark, data_dir, "topic_records"), messages.RATING_LINES)
+    return records.select(utf8_text("value").alias("line"))
+
+
 def delimited_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings parsed from the '::'-separated lines on the rating topic."""
-    records = messages.topic_rows(read_table(spark, data_dir, "topic_records"), messages.RATING_LINES)
-    return messages.parse_rating_lines(records.select(utf8_text("value").alias("line")))
+    return messages.parse_rating_lines(_rating_lines(spark, data_dir))
 
 
 def field_sql(i: int, kind: str) -> str:
@@ -251,7 +255,8 @@ def current_ratings_merge(spark: SparkSession, data_dir: str, out_path: str | No
     """
     out = out_path or scratch_path(spark, "current-ratings")
     history = merging.typed_candidates(_ratings(spark, data_dir), "movie_ratings")
-    lines = merging.typed_candidates(delimited_ratings_load(spark, data_dir), messages.RATING_LINES)
+    lines = _rating_lines(spark, data_dir).select("line", *messages.parse_rating_line())
+    lines = merging.typed_candidates(lines, messages.RATING_LINES)
     merging.merge_current(history).write.parquet(out + "/history")
     merging.merge_current(lines, spark.read.parquet(out + "/history")).write.parquet(out + "/current")
     merging.unusable(history.unionByName(lines)).write.parquet(out + "/quarantine")

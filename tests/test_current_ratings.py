@@ -24,7 +24,9 @@ def test_unusable_lines_are_set_aside_with_their_source(spark, small_dir, scratc
     ratings = read_table(spark, small_dir, "movie_ratings")
     usable = ratings.where("rating * 2 in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)").count()
     assert aside["movie_ratings"] == ratings.count() - usable
-    assert aside["rating-lines"] > 0
+    lines = spark.read.parquet(scratch + "/merge/quarantine").where("source = 'rating-lines'")
+    known = {bytes(r["value"]).decode("utf-8", "replace") for r in read_table(spark, small_dir, "topic_records").collect()}
+    assert aside["rating-lines"] > 0 and {r["raw"] for r in lines.collect()} <= known
 
 
 def test_reused_ratings_are_released(spark, small_dir):
