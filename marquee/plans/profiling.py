@@ -28,11 +28,15 @@ FROM movie_ratings
 
 
 def rating_mean_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global mean rating with exact distinct user and movie counts."""
-    return _ratings(spark, data_dir).agg(
-        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"))
+    """Global mean rating with exact distinct user and movie counts.
+
+    Each distinct count scans its own column. Two of them in one aggregate, into which the optimiser also
+    turns two subqueries with `count_distinct`, would first copy every row for each and take twice as long.
+    """
+    ratings = _ratings(spark, data_dir)
+    counts = [ratings.select(column).distinct().agg(F.count(column)).scalar().alias(name)
+              for column, name in (("user_id", "n_users"), ("movie_id", "n_movies"))]
+    return ratings.agg(F.avg(F.col("rating").cast("double")).alias("mean_rating")).select("mean_rating", *counts)
 
 
 RATING_MEAN_DISTINCT_SQL = """

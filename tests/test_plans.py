@@ -64,3 +64,7 @@ def test_global_ranking_has_no_single_partition_exchange(spark, small_dir):
 def test_distinct_raters_shuffle_on_movie_and_user_first(spark, small_dir):
     plan = _plan(profiling.approx_distinct_raters_per_movie(spark, small_dir))
     assert re.search(r"hashpartitioning\(movie_id#\d+L, user_id#\d+L", plan)
+
+
+def test_distinct_counts_do_not_copy_rows(spark, small_dir):
+    assert "Expand" not in _plan(profiling.rating_mean_distinct(spark, small_dir))
