@@ -69,12 +69,15 @@ class LineQualityModel:
     def features(self, stats: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One indicator per statistic and bin, of the line itself and of both neighbours in its text."""
         bins = np.stack([(stats[:, i, None] >= cuts).sum(axis=1) for i, cuts in enumerate(self.cuts)], axis=1)
-        own = (bins[:, :, None] == np.arange(BINS)).reshape(len(stats), bins.shape[1] * BINS).astype(float)
-        before, after = np.zeros_like(own), np.zeros_like(own)
+        width = bins.shape[1] * BINS
+        # Filled in place: the indicators of all lines are by far the largest array of a fit.
+        made = np.ones((len(stats), 3 * width + 1))
+        own, before, after = made[:, :width], made[:, width:2 * width], made[:, 2 * width:-1]
+        own[:] = (bins[:, :, None] == np.arange(BINS)).reshape(len(stats), width)
         before[1:], after[:-1] = own[:-1], own[1:]
         before[ends[:-1][ends[:-1] < len(own)]] = 0
         after[ends[1:][ends[1:] > 0] - 1] = 0
-        return np.concatenate([own, before, after, np.ones((len(own), 1))], axis=1)
+        return made
 
     def line_marginals(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chance of every line to be good, its length, and the index of each text's first line."""
