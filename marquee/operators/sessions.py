@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.spreading import spread
+
 
 def user_sessions(events: DataFrame, max_gap: int = 86400, user_col: str = "user_id", time_col: str = "rated_at") -> DataFrame:
     """One row per session: a pause of more than `max_gap` seconds starts the next one.
@@ -12,10 +14,13 @@ def user_sessions(events: DataFrame, max_gap: int = 86400, user_col: str = "user
     Events that fall into the same stretch of `max_gap` seconds always share a
     session. They are therefore counted together before the shuffle, and a
     user's window holds one row per stretch, however many events there are.
+    The number of windows' tasks follows the number of events, so that none
+    sorts more rows when the table grows.
     """
     width = F.lit(max(max_gap, 1)).cast("long")
     stretches = (events.groupBy(user_col, (F.col(time_col) - F.pmod(F.col(time_col), width)).alias("stretch"))
                  .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count("*").alias("n")))
+    stretches = spread(stretches, events.count(), user_col)
     in_order = Window.partitionBy(user_col).orderBy("stretch")
     gap = F.col("first") - F.lag("last").over(in_order)
     placed = (stretches.withColumn("gap", F.when(gap > max_gap, gap))

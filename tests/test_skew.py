@@ -93,3 +93,24 @@ def test_global_ranking_splits_one_big_group(spark):
     want = sorted(rows, key=lambda t: (t[1], t[0]))
     assert [(r["id"], r["rank"]) for r in got.orderBy("rank").collect()] == \
         [(pid, i) for i, (pid, _) in enumerate(want, 1)]
+
+
+def test_more_rows_are_spread_over_more_partitions(spark):
+    from marquee.operators.spreading import spread
+
+    df = spark.range(5000).selectExpr("id % 700 AS user_id", "id")
+    dealt = spread(df, 5000, "user_id", most=50)
+    assert dealt.rdd.getNumPartitions() == 100
+    sizes = dealt.groupBy("user_id").count().collect()
+    assert len(sizes) == 700 and sum(r["count"] for r in sizes) == 5000
+    assert spread(df, 10, "user_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_session_windows_take_a_bounded_number_of_rows(spark, monkeypatch):
+    from marquee.operators import sessions, spreading
+
+    monkeypatch.setattr(sessions, "spread", lambda df, rows, *keys: spreading.spread(df, rows, *keys, most=20))
+    events = spark.range(4000).selectExpr("id % 900 AS user_id", "id * 100000 AS rated_at")
+    found = sessions.user_sessions(events)
+    assert found.rdd.getNumPartitions() == 200
+    assert found.agg({"n_ratings": "sum"}).first()[0] == 4000
