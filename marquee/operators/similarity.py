@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.spreading import spread
 from marquee.session import checkpointed
 
 #: Liked items of one user that are paired in one go; longer lists are cut into blocks of about this size.
@@ -17,16 +18,18 @@ def liked_together(likes: DataFrame, least_common: int = 2, block: int = BLOCK)
     `likes` has distinct rows (user_id, movie_id). Similarity is the share of users who like both among those who
     like either; each pair comes in both directions. Items with too few likes for any pair are left out before
     pairing. The list of a very active user is cut into blocks, and each pair of blocks is a group of its own, so
-    no task receives all pairs of one user.
+    no task receives all pairs of one user. The number of tasks follows the number of pairs.
     """
     counts = likes.groupBy("movie_id").agg(F.count("*").alias("n_likes")).where(F.col("n_likes") >= least_common)
     usable = checkpointed(likes.join(counts, "movie_id", "left_semi").select("user_id", "movie_id"))
-    sizes = (usable.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
-             .select("user_id", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    liked = usable.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
+    n_pairs = liked.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    sizes = liked.select("user_id", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     own = F.pmod(F.hash("movie_id"), F.col("blocks"))
     placed = (usable.join(sizes, "user_id").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "movie_id"))
+    placed = spread(placed, n_pairs, "user_id", "low", "high")
     partner = placed.select("user_id", "low", "high", F.col("own").alias("partner_own"), F.col("movie_id").alias("other_id"))
     pairs = (placed.join(partner, ["user_id", "low", "high"])
              .where((F.col("movie_id") < F.col("other_id")) & ((F.col("low") == F.col("high")) | (F.col("own") != F.col("partner_own"))))

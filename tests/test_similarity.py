@@ -28,3 +28,14 @@ def test_equals_a_count_over_all_pairs(spark, block):
 
 def test_no_likes(spark):
     assert liked_together(spark.createDataFrame([], "user_id long, movie_id long")).count() == 0
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    from marquee.operators import similarity
+
+    dealt, spread = [], similarity.spread
+    monkeypatch.setattr(similarity, "spread", lambda df, rows, *keys: dealt.append(spread(df, rows, *keys, most=20)) or dealt[-1])
+    # 40 users who like the same ten movies: 45 pairs each.
+    likes = spark.range(400).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id")
+    assert {r["n_common"] for r in liked_together(likes).collect()} == {40}
+    assert [df.rdd.getNumPartitions() for df in dealt] == [90]
