similar_movies: deal out the likes once before pairing

Symptom: the query wrote 486 MB of shuffle for 3,994,148 ratings, and only about half of it were pairs of movies.
Evidence: stage counters showed the distinct likes shuffled twice, users counted twice, and all likes shuffled once more by movie to drop the 0.2 % that are a movie's only like.
Fix: drop these rows by their whole key, count each user's likes in a window before the rows are kept, and take the movies' counts from the kept rows.
Effect: at 1 GB of input CPU 1481 -> 930 s, shuffle 5.56 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7647 -> 5295 s, shuffle 34.58 -> 29.13 GB, spill 9.48 -> 9.61 GB, read 2.62 -> 1.31 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 1745 -> 1443 MB; with hot keys, at 1 GB of input CPU 7840 -> 7660 s, shuffle 23.24 -> 22.85 GB, spill 17.11 -> 17.13 GB, read 0.42 -> 0.21 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1745 -> 1745 MB.

@@ -16,17 +16,21 @@ def liked_together(likes: DataFrame, least_common: int = 2, block: int = BLOCK)
     """(movie_id, other_id, n_common, similarity) for items that at least `least_common` users both like.
 
     `likes` has distinct rows (user_id, movie_id). Similarity is the share of users who like both among those who
-    like either; each pair comes in both directions. Items with too few likes for any pair are left out before
-    pairing. The list of a very active user is cut into blocks, and each pair of blocks is a group of its own, so
-    no task receives all pairs of one user. The number of tasks follows the number of pairs.
+    like either; each pair comes in both directions. Items with a single like are left out before pairing. The list
+    of a very active user is cut into blocks, and each pair of blocks is a group of its own, so no task receives all
+    pairs of one user. The number of tasks follows the number of pairs.
     """
-    counts = likes.groupBy("movie_id").agg(F.count("*").alias("n_likes")).where(F.col("n_likes") >= least_common)
-    usable = checkpointed(likes.join(counts, "movie_id", "left_semi").select("user_id", "movie_id"))
-    liked = usable.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
-    n_pairs = liked.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
-    sizes = liked.select("user_id", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    likes = likes.where(F.col("movie_id").isNotNull())
+    # With one like, an item's least user is the one who likes it. That gives the whole row to drop, and distinct
+    # rows are dealt out by the whole row already, so the likes need no shuffle by item.
+    lone = (likes.groupBy("movie_id").agg(F.count("*").alias("n"), F.min("user_id").alias("user_id"))
+            .where((F.col("n") == 1) & (F.col("n") < least_common)).select("user_id", "movie_id"))
+    usable = checkpointed(likes.join(lone, ["user_id", "movie_id"], "left_anti")
+                          .withColumn("n", F.count("*").over(Window.partitionBy("user_id"))))
+    counts = usable.groupBy("movie_id").agg(F.count("*").alias("n_likes")).where(F.col("n_likes") >= least_common)
+    n_pairs = (usable.agg(F.sum(F.col("n") - 1)).first()[0] or 0) // 2
     own = F.pmod(F.hash("movie_id"), F.col("blocks"))
-    placed = (usable.join(sizes, "user_id").withColumn("own", own)
+    placed = (usable.where("n > 1").withColumn("blocks", F.ceil(F.col("n") / block).cast("int")).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "movie_id"))
     placed = spread(placed, n_pairs, "user_id", "low", "high")

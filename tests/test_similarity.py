@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import permutations
 
 import pytest
@@ -39,3 +40,24 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     likes = spark.range(400).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id")
     assert {r["n_common"] for r in liked_together(likes).collect()} == {40}
     assert [df.rdd.getNumPartitions() for df in dealt] == [90]
+
+
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_missing_ids_and_single_likes(spark, least):
+    # User null likes two movies, user 5 has a like without a movie, and only user 4 likes movie 40.
+    likes = [(u, m) for u in (1, 2, 3) for m in (10, 20)] + [(1, 30), (2, 30), (4, 40), (4, 10), (None, 10), (None, 20), (5, None), (5, 20)]
+    found = liked_together(spark.createDataFrame(likes, "user_id long, movie_id long"), least).where("movie_id < other_id").collect()
+    pairs = {(10, 20): (3, 3 / 7), (10, 30): (2, 2 / 5), (20, 30): (2, 2 / 5), (10, 40): (1, 1 / 5)}
+    assert {(r["movie_id"], r["other_id"]): (r["n_common"], r["similarity"]) for r in found} == {p: v for p, v in pairs.items() if v[0] >= least}
+
+
+def test_likes_are_dealt_out_once_by_user_and_never_by_movie(spark, monkeypatch):
+    from marquee.operators import similarity
+
+    plan, kept, checkpointed = lambda df: df._jdf.queryExecution().executedPlan().toString(), [], similarity.checkpointed
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: kept.append(plan(df)) or checkpointed(df))
+    monkeypatch.setattr(similarity, "spread", lambda df, *_: df)
+    result = plan(liked_together(spark.range(400).selectExpr("id div 10 AS user_id", "id % 10 AS movie_id").distinct()))
+    # Of the exchanges by movie alone, only the one of the counts is left; later steps start from the kept rows.
+    assert [len(re.findall(r"Exchange hashpartitioning\(movie_id#\d+L, \d+\)", p)) for p in kept] == [1]
+    assert "Range" not in result
