@@ -20,10 +20,12 @@ def user_sessions(events: DataFrame, max_gap: int = 86400, user_col: str = "user
     width = F.lit(max(max_gap, 1)).cast("long")
     stretches = (events.groupBy(user_col, (F.col(time_col) - F.pmod(F.col(time_col), width)).alias("stretch"))
                  .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count("*").alias("n")))
-    stretches = spread(stretches, events.count(), user_col)
-    in_order = Window.partitionBy(user_col).orderBy("stretch")
+    # Many stretches hold one event. Their length of 0 takes hardly any room in the shuffle, unlike a second time.
+    lengths = stretches.select(user_col, "first", (F.col("last") - F.col("first")).alias("length"), "n")
+    lengths = spread(lengths, events.count(), user_col).withColumn("last", F.col("first") + F.col("length"))
+    in_order = Window.partitionBy(user_col).orderBy("first")
     gap = F.col("first") - F.lag("last").over(in_order)
-    placed = (stretches.withColumn("gap", F.when(gap > max_gap, gap))
+    placed = (lengths.withColumn("gap", F.when(gap > max_gap, gap))
               .withColumn("session", (F.count("gap").over(in_order) + 1).cast("int")))
     sessions = placed.groupBy(user_col, "session").agg(
         F.min("first").alias("started_at"), F.max("last").alias("ended_at"),

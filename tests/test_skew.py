@@ -114,3 +114,24 @@ def test_session_windows_take_a_bounded_number_of_rows(spark, monkeypatch):
     found = sessions.user_sessions(events)
     assert found.rdd.getNumPartitions() == 200
     assert found.agg({"n_ratings": "sum"}).first()[0] == 4000
+
+
+def test_stretches_are_dealt_out_with_one_time_each(spark, monkeypatch):
+    from marquee.operators import sessions
+
+    dealt, spread = [], sessions.spread
+    monkeypatch.setattr(sessions, "spread", lambda df, *args: dealt.append(df) or spread(df, *args))
+    # User 1: two events in one stretch of 100 s, then one in the next stretch.
+    found = sessions.user_sessions(spark.createDataFrame([(1, 210), (1, 290), (1, 305)], "user_id long, rated_at long"), 100).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 210, 305, 3, None, 47.5)]
+    assert sorted(map(tuple, dealt[0].collect())) == [(1, 210, 80, 2), (1, 305, 0, 1)]
+
+
+def test_sessions_of_missing_users_and_times(spark):
+    from marquee.operators import sessions
+
+    events = [(None, 50), (None, 500), (1, None), (1, None), (1, -250), (1, -150), (1, -49), (1, -49), (2, None)]
+    found = sessions.user_sessions(spark.createDataFrame(events, "user_id long, rated_at long"), 100).collect()
+    assert {tuple(r) for r in found} == {
+        (None, 1, 50, 50, 1, None, None), (None, 2, 500, 500, 1, 450, None),
+        (1, 1, -250, -150, 4, None, 100 / 3), (1, 2, -49, -49, 2, 101, 0.0), (2, 1, None, None, 1, None, None)}
