@@ -68,3 +68,7 @@ def test_distinct_raters_shuffle_on_movie_and_user_first(spark, small_dir):
 
 def test_distinct_counts_do_not_copy_rows(spark, small_dir):
     assert "Expand" not in _plan(profiling.rating_mean_distinct(spark, small_dir))
+
+
+def test_movie_sets_are_shuffled_once(spark, small_dir):
+    assert _plan(ratings.user_rated_movie_sets(spark, small_dir)).count("Exchange hashpartitioning") == 1

@@ -61,6 +61,13 @@ def test_skewed_user_lists_match_pandas(spark):
     assert sets[1] == len({m for u, m, _ in rows if u == 1})
 
 
+def test_movie_sets_of_missing_users_and_movies(spark):
+    rows = [(1, 9), (1, 3), (1, 9), (1, None), (2, None), (None, 5), (None, 5)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint").repartition(3)
+    found = {r["user_id"]: (r["movies"], r["n_movies"]) for r in ratings.user_rated_movie_sets(df).collect()}
+    assert found == {1: ([3, 9], 2), 2: ([], 0), None: ([5], 1)}
+
+
 def test_ranking_splits_heavy_groups_exactly(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
